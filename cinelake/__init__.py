@@ -12,3 +12,12 @@ work is partitioned across the cluster.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run on executors (pandas UDFs, mapInPandas
+# bodies) are shipped with the task by value, so executors need no install
+# of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

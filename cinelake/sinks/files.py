@@ -63,6 +63,11 @@ def parquet_sink_repartition(df: DataFrame, path: str, n: int = 1) -> None:
 def _filesystem(uri: str):
     from pyarrow import fs
 
+    if uri.startswith("file:"):
+        path = uri[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+        return fs.LocalFileSystem(), path
     if uri.startswith("s3a://") or uri.startswith("s3n://"):
         uri = "s3://" + uri.split("://", 1)[1]
     if "://" not in uri:
