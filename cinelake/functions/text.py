@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SPACE_RUN = re.compile(r"\s+")
 
@@ -27,7 +28,7 @@ def normalize_title_text(text: str | None) -> str | None:
     return _SPACE_RUN.sub(" ", bare.casefold().strip())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_title(s: pd.Series) -> pd.Series:
     """Column version of :func:`normalize_title_text`."""
     return s.map(normalize_title_text, na_action="ignore")
@@ -70,7 +71,7 @@ def canonical_json_text(text: str | None) -> str | None:
     return json.dumps(_canonical(value), sort_keys=True, ensure_ascii=False, separators=(",", ":"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_json(s: pd.Series) -> pd.Series:
     """Column version of :func:`canonical_json_text`."""
     return s.map(canonical_json_text, na_action="ignore")
