@@ -20,11 +20,20 @@ ASC = "asc"
 DESC = "desc"
 
 
+def _ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 of a local timestamp, from its calendar
+    fields, so the value does not depend on the session time zone."""
+    day = F.unix_date(F.to_date(c)).cast("bigint")
+    clock = F.hour(c) * 3600 + F.minute(c) * 60
+    seconds = (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    return day * 86_400_000_000 + clock.cast("bigint") * 1_000_000 + seconds
+
+
 def _descending(c: Column, dtype: str) -> Column:
     if dtype == "date":
         return -F.unix_date(c)
     if dtype == "timestamp_ntz":
-        return -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+        return -_ntz_micros(c)
     if dtype == "timestamp":
         return -F.unix_micros(c)
     if dtype == "boolean":

@@ -127,3 +127,16 @@ def test_service_lookup_retries_transient_errors(spark):
     keys = spark.createDataFrame([("tt1",), ("tt2",)], "id string").coalesce(1)
     got = {r.id: (r.status, r.attempts) for r in enrich.lookup_service(keys, "id", factory, backoff_seconds=0).collect()}
     assert got == {"tt1": (200, 2), "tt2": (404, 1)}
+
+
+def test_latest_write_wins_in_any_session_time_zone(spark):
+    # Local times inside a daylight-saving fall-back hour of the session zone.
+    rows = [("a", dt.datetime(2026, 11, 1, 1, 30, 0, 5)), ("a", dt.datetime(2026, 11, 1, 1, 10)), ("b", dt.datetime(1969, 12, 31, 23, 59, 59))]
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz").withColumn("v", F.col("t").cast("string"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r.k: r.t for r in pick_one(df, ["k"], [("t", DESC)], ["t"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"a": dt.datetime(2026, 11, 1, 1, 30, 0, 5), "b": dt.datetime(1969, 12, 31, 23, 59, 59)}
