@@ -35,7 +35,8 @@ def assign_positions(keys: DataFrame, key: str, ranges: int | None = None) -> Da
     the sizes of the ranges before it.
     """
     spark = keys.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    n = ranges or (int(setting) if str(setting).isdigit() else 200)
     ranged = cut_lineage(
         keys.select(key).repartitionByRange(n, key).select(key, F.spark_partition_id().alias("_range"))
     )
