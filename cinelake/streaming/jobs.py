@@ -11,6 +11,7 @@ from cinelake.functions.json import envelope_documents, is_json_object, json_par
 from cinelake.functions.paths import load_date_from_path
 from cinelake.operators.documents import DOCUMENT_ORDER, is_json_path
 from cinelake.schemas import DOCUMENT_FIELDS, DOCUMENT_SCHEMA
+from cinelake.sinks.versioned import is_dir
 from cinelake.streaming.latest import read_latest, start_latest_per_key
 from cinelake.workspace import scratch
 
@@ -66,13 +67,24 @@ def run_reply_stream(spark: SparkSession, source: DataFrame, table_root: str, ch
     )
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """A raw table read as a stream of its Parquet files, one file per trigger.
+
+    A table stored as a folder is streamed as it grows; a table stored as a
+    single file is picked out of its parent folder by name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
 def stream_envelope_files(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Read the raw JSON zone's file table as a stream and keep the current
     document per title key."""
     root = root or scratch(spark, "stream_envelope_files")
-    source = spark.readStream.schema(ENVELOPE_FILE_SCHEMA).option("maxFilesPerTrigger", 1).option(
-        "pathGlobFilter", "envelope_files.parquet"
-    ).parquet(tables_dir)
+    source = table_stream(spark, tables_dir, "envelope_files", ENVELOPE_FILE_SCHEMA)
     return run_envelope_stream(spark, source, f"{root}/current", f"{root}/_checkpoint")
 
 
@@ -80,7 +92,5 @@ def stream_lookup_replies(spark: SparkSession, tables_dir: str, root: str | None
     """Read the service's reply log as a stream and keep the latest successful
     document summary per title key."""
     root = root or scratch(spark, "stream_lookup_replies")
-    source = spark.readStream.schema(REPLY_LOG_SCHEMA).option("maxFilesPerTrigger", 1).option(
-        "pathGlobFilter", "lookup_replies.parquet"
-    ).parquet(tables_dir)
+    source = table_stream(spark, tables_dir, "lookup_replies", REPLY_LOG_SCHEMA)
     return run_reply_stream(spark, source, f"{root}/current", f"{root}/_checkpoint")

@@ -109,3 +109,14 @@ def test_reply_stream_matches_batch(spark, sf001, tmp_path):
         d = json.loads(r.body)
         want.append((r.imdb_id, d.get("id"), d.get("vote_count"), d.get("popularity"), r.requested_at.to_pydatetime()))
     assert normalize(got.collect()) == normalize(want)
+
+
+def test_registered_streams_read_single_file_and_folder_tables(spark, sf0001, tmp_path):
+    folder_tables = str(tmp_path / "tables")
+    for name in ("envelope_files", "lookup_replies"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{folder_tables}/{name}.parquet")
+    for job in (jobs.stream_envelope_files, jobs.stream_lookup_replies):
+        a = job(spark, sf0001, str(tmp_path / f"{job.__name__}-file"))
+        b = job(spark, folder_tables, str(tmp_path / f"{job.__name__}-folder"))
+        assert a.count() > 0
+        assert normalize(a.collect()) == normalize(b.collect())
