@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WORD = regex.compile(r"\p{L}+")
-_PRIME = np.uint64((1 << 61) - 1)
 
 
 def shingle_hashes(text: str | None, size: int = 3) -> np.ndarray:
@@ -40,19 +39,20 @@ def shingle_hashes(text: str | None, size: int = 3) -> np.ndarray:
 
 def _coefficients(n: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(seed)
-    a = rng.integers(1, (1 << 61) - 1, size=n, dtype=np.uint64)
-    b = rng.integers(0, (1 << 61) - 1, size=n, dtype=np.uint64)
+    a = rng.integers(1, 1 << 63, size=n, dtype=np.uint64) | np.uint64(1)
+    b = rng.integers(0, 1 << 63, size=n, dtype=np.uint64)
     return a, b
 
 
 def band_buckets(hashes: np.ndarray, bands: int = 20, rows: int = 5) -> list[int]:
-    """The ``bands`` bucket hashes of a set's MinHash signature."""
+    """The ``bands`` bucket hashes of a set's MinHash signature.
+
+    Each of the ``bands * rows`` hash functions is multiply-shift hashing
+    (odd ``a``, arithmetic modulo 2**64, high 32 bits kept).
+    """
     a, b = _coefficients(bands * rows)
-    x = (hashes.view(np.uint64) % _PRIME)[None, :]
-    # (a * x + b) mod p, computed without overflow by splitting x into 32-bit halves.
-    hi, lo = x >> np.uint64(32), x & np.uint64(0xFFFFFFFF)
-    ax = ((a[:, None] * hi % _PRIME) * np.uint64(1 << 32) % _PRIME + a[:, None] * lo % _PRIME) % _PRIME
-    signature = ((ax + b[:, None]) % _PRIME).min(axis=1)
+    x = hashes.view(np.uint64)[None, :]
+    signature = ((a[:, None] * x + b[:, None]) >> np.uint64(32)).min(axis=1)
     return [
         xxhash.xxh64_intdigest(signature[i * rows : (i + 1) * rows].tobytes(), seed=i) - (1 << 63)
         for i in range(bands)
