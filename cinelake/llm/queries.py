@@ -7,10 +7,12 @@ one row per row of its table unless stated otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import quality
+from cinelake.llm import bpe, quality
 from cinelake.sources.tables import raw_table
 
 
@@ -19,3 +21,10 @@ def documents_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     judged = quality.apply_quality_rules(docs, carry_text=False)
     return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept")
+
+
+def documents_by_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the decoded bytes."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return bpe.encoded(docs, vocabulary, ids=False).drop("text")
