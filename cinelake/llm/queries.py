@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, quality
+from cinelake.llm import bpe, quality, simhash
 from cinelake.sources.tables import raw_table
+from cinelake.workspace import stored
 
 
 def documents_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,3 +29,12 @@ def documents_by_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text")
     return bpe.encoded(docs, vocabulary, ids=False).drop("text")
+
+
+def documents_by_near_duplicate_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the smallest ``doc_id`` of its near-duplicates."""
+    docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text")
+    marked = stored(simhash.with_fingerprints(docs, carry_text=False), "document-fingerprints")
+    return simhash.near_duplicates(marked).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
