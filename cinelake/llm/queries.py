@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, quality, simhash
+from cinelake.llm import bpe, language, quality, simhash
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -38,3 +38,10 @@ def documents_by_near_duplicate_group(spark: SparkSession, tables_dir: str) -> D
     return simhash.near_duplicates(marked).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def documents_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of them is held out from learning."""
+    docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", language.held_out(F.col("doc_id")).alias("held_out"))
+    model = language.learn(docs.where(~F.col("held_out") & F.col("doc_id").isNotNull()))
+    return language.identify(docs.select("doc_id", "text", "held_out"), model).drop("text")
