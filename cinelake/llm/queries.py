@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, language, quality, simhash
+from cinelake.llm import bpe, language, mixing, quality, simhash
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -45,3 +45,10 @@ def documents_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", language.held_out(F.col("doc_id")).alias("held_out"))
     model = language.learn(docs.where(~F.col("held_out") & F.col("doc_id").isNotNull()))
     return language.identify(docs.select("doc_id", "text", "held_out"), model).drop("text")
+
+
+def documents_by_share_of_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix of all sources takes from every document."""
+    sized = raw_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix(sized, carry_text=False)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
