@@ -195,13 +195,14 @@ def train(passages: list[tuple[str, list[str]]], rows: int = 1 << 16, steps: int
             beta[:, t] /= beta[:, t].sum(1, keepdims=True)
         expected = alpha * beta
         expected /= expected.sum(2, keepdims=True)
-        pairs = np.einsum("sti,stj->stij", alpha[:, :-1], beta[:, 1:] * gain[:, 1:]) * move
-        pairs /= np.maximum(pairs.sum((2, 3), keepdims=True), 1e-300)
+        before, after = alpha[:, :-1].reshape(-1, n), (beta[:, 1:] * gain[:, 1:]).reshape(-1, n)
+        before = before / np.maximum(((before @ move) * after).sum(1, keepdims=True), 1e-300)
+        expected_moves = (before.T @ after) * move
         wrong = -expected
         np.put_along_axis(wrong, labels[..., None], np.take_along_axis(wrong, labels[..., None], 2) + 1, 2)
         per_word = np.stack([np.bincount(words.ravel(), wrong[..., k].ravel(), len(lists)) for k in range(n)], 1)
         up_weights = np.stack([np.bincount(flat, per_word[owner, k], rows) for k in range(n)], 1) / words.size - 1e-6 * weights
-        up_moves = (true_moves - pairs.sum((0, 1))) / words.size
+        up_moves = (true_moves - expected_moves) / words.size
         for at, (value, up) in enumerate(((weights, up_weights), (moves, up_moves))):
             mean, square = state[2 * at], state[2 * at + 1]
             mean += 0.1 * (up - mean)

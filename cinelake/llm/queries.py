@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, language, mixing, quality, simhash
+from cinelake.llm import bpe, language, mixing, quality, sharding, simhash
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -52,3 +52,11 @@ def documents_by_share_of_mix(spark: SparkSession, tables_dir: str) -> DataFrame
     sized = raw_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix(sized, carry_text=False)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+
+
+def documents_by_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shard and slot of every document along a Hilbert curve through its metadata."""
+    docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return sharding.shard(docs, carry_text=False).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
