@@ -7,10 +7,12 @@ last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import quality
+from cinelake.llm import bpe, language, mixing, quality, simhash
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -26,8 +28,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.apply_quality_rules(whole_rows(docs)).where("kept").select("doc.*")
 
 
+def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least_share: float = 0.4) -> DataFrame:
+    """Documents of which one language holds at least ``least_share`` of the words.
+
+    The labeller learns from the documents' own language column.
+    """
+    rows = whole_rows(docs)
+    model = language.learn(rows)
+    found = language.identify(rows.select("doc", "text"), model)
+    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least_share)).select("doc.*")
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of every group of near-duplicates."""
+    return simhash.one_of_each(whole_rows(docs)).select("doc.*")
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents as often as the mix of sources takes them, from never to twice."""
+    return mixing.taken(mixing.mix(whole_rows(docs))).select("doc.*")
+
+
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with their token ids."""
+    return bpe.encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
 STAGES = [
     ("quality rules", keep_good),
+    ("language", keep_known_language),
+    ("near duplicates", drop_near_copies),
+    ("source mix", mix_sources),
+    ("tokens", tokenize),
 ]
 
 
