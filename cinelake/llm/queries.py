@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, language, mixing, quality, sharding, simhash
+from cinelake.llm import bpe, language, licenses, mixing, nearest, quality, sharding, simhash
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -60,3 +60,25 @@ def documents_by_shard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.shard(docs, carry_text=False).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors, by inner product, of every fiftieth one."""
+    return nearest.top_k(raw_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+
+
+def documents_by_license(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License names and notices found in every document."""
+    found = licenses.scan_licenses(raw_table(spark, tables_dir, "documents").select("doc_id", "text"), carry_text=False)
+    exact = F.filter("spans", lambda s: s["exact"])
+    labels = lambda spans: F.array_join(F.sort_array(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(exact).cast("long").alias("n_base"),
+        F.array_min(exact["word"]).alias("first_word"),
+        F.array_max(exact["word"]).alias("last_word"),
+        labels(exact).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        F.coalesce(F.array_max(F.col("spans")["score"]), F.lit(0.0)).alias("score"),
+    )
