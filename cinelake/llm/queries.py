@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, language, licenses, mixing, nearest, quality, sharding, simhash
+from cinelake.llm import bpe, language, licenses, mixing, nearest, quality, sharding, simhash, toxicity
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -82,3 +82,10 @@ def documents_by_license(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels(F.col("spans")).alias("labels"),
         F.coalesce(F.array_max(F.col("spans")["score"]), F.lit(0.0)).alias("score"),
     )
+
+
+def documents_by_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn(docs, raw_table(spark, tables_dir, "labels").select("doc_id", "toxic"))
+    return toxicity.grade(docs, model, carry_text=False)
