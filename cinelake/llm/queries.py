@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, language, licenses, mixing, nearest, quality, sharding, simhash, toxicity
+from cinelake.llm import bpe, html, language, licenses, mixing, nearest, quality, sharding, simhash, toxicity
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -89,3 +89,9 @@ def documents_by_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = raw_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = toxicity.learn(docs, raw_table(spark, tables_dir, "labels").select("doc_id", "toxic"))
     return toxicity.grade(docs, model, carry_text=False)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    found = html.main_text(raw_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
