@@ -253,7 +253,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
     language holds.
 
     ``und`` and 0 for a text that is NULL or has no letter, and for all texts if
-    there is no model.  Only the text is looked at.  Nothing is shuffled; the
+    there is no model.  ``text`` may name a field of a struct.  Only it is looked at.  Nothing is shuffled; the
     model's size does not depend on the corpus.
     """
     docs = docs.drop("lang_pred", "score")
@@ -265,7 +265,11 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
         labeller = Labeller(shared.value)
         names = np.array([*shared.value.languages, UNKNOWN], object)
         for batch in batches:
-            shares = labeller.shares([t.as_py() for t in batch.column(text)])
+            column, *fields = text.split(".")
+            texts = batch.column(column)
+            for name in fields:
+                texts = texts.field(name)
+            shares = labeller.shares(texts.to_pylist())
             best, score = shares.argmax(1), np.clip(shares.max(1), 0, 1)
             found = [pa.array(names[np.where(score > 0, best, len(names) - 1)], pa.string()), pa.array(score)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=[*batch.schema.names, "lang_pred", "score"])

@@ -221,12 +221,21 @@ def near_duplicates(marked: DataFrame, doc_id: str = "doc_id", radius: int = 4,
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` without near-duplicates: of every group the row with the smallest
-    ``doc_id`` stays (any one of them if several rows have it)."""
-    rows = stored(with_fingerprints(docs, text, shingle).withColumn("_row", F.monotonically_increasing_id()), "marked-documents")
-    grouped = stored(near_duplicates(rows.select(doc_id, "fingerprint", "_row"), doc_id, radius), "grouped-documents")
-    rank = F.struct(F.col(doc_id).isNull().alias("n"), F.col(doc_id).alias("i"), F.col("_row").alias("r"))
-    # Components without any doc_id are told apart by their fingerprint.
+    ``doc_id`` stays (one of them if several rows have it).
+
+    Rows are known by two hashes of id and text, so only hashes are written and
+    compared, and the texts are filtered where they lie.
+    """
+    key = ["_key", "_check"]
+    keyed = docs.withColumns({"_key": F.xxhash64(doc_id, text), "_check": F.xxhash64(F.lit(1), text, doc_id)})
+    marked = with_fingerprints(keyed.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), *key), "text", shingle, carry_text=False)
+    grouped = stored(near_duplicates(stored(marked, "document-fingerprints"), "id", radius), "grouped-documents")
+    # Components without any id are told apart by their fingerprint.
     group = ["component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("_alone")]
-    stays = grouped.groupBy(*group).agg(F.min(rank)["r"].alias("_row"))
-    leaves = stored(grouped.select("_row").join(stays.select("_row"), "_row", "left_anti"), "near-copies")
-    return rows.join(leaves, "_row", "left_anti").drop("_row", "fingerprint")
+    first = F.min(F.struct(F.col("id").isNull().alias("n"), "id", *key)).alias("first")
+    stays = grouped.groupBy(*group).agg(first).select("first._key", "first._check", F.lit(True).alias("stays"))
+    rows = grouped.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).join(stays, key, "left")
+    # Neither the rows that leave nor those that stay but stand there several times.
+    apart = stored(rows.where("stays is null or n > 1").select(*key, F.col("stays").isNotNull().alias("repeated")), "near-copies")
+    repeated = keyed.join(apart.where("repeated"), key, "left_semi").dropDuplicates(key)
+    return keyed.join(apart, key, "left_anti").unionByName(repeated).drop(*key)
