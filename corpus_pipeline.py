@@ -18,14 +18,15 @@ from cinelake.workspace import stored
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
-    """``doc`` (the whole row) beside the columns that the operators read, so no
-    column of theirs can clash with one of the documents."""
-    return docs.select(F.struct("*").alias("doc"), "doc_id", "text", "lang", "source")
+    """``doc`` (the whole row) beside the short columns that the operators read, so
+    no column of theirs can clash with one of the documents.  The text is read as
+    ``doc.text`` and not written twice."""
+    return docs.select(F.struct("*").alias("doc"), "doc_id", "lang", "source")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return quality.apply_quality_rules(whole_rows(docs)).where("kept").select("doc.*")
+    return quality.apply_quality_rules(whole_rows(docs), text="doc.text").where("kept").select("doc.*")
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least_share: float = 0.4) -> DataFrame:
@@ -33,20 +34,19 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least
 
     The labeller learns from the documents' own language column.
     """
-    rows = whole_rows(docs)
-    model = language.learn(rows)
-    found = language.identify(rows.select("doc", "text"), model)
+    model = language.learn(docs)
+    found = language.identify(docs.select(F.struct("*").alias("doc")), model, "doc.text")
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least_share)).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates."""
-    return simhash.one_of_each(whole_rows(docs)).select("doc.*")
+    return simhash.one_of_each(whole_rows(docs), text="doc.text").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, from never to twice."""
-    return mixing.taken(mixing.mix(whole_rows(docs))).select("doc.*")
+    return mixing.taken(mixing.mix(whole_rows(docs), text="doc.text")).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
