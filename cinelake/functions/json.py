@@ -19,13 +19,18 @@ def json_parse(body, schema: T.DataType | str = DOCUMENT_SCHEMA) -> Column:
     Absent fields and JSON null give NULL, undeclared fields are dropped, and
     text that is not a JSON object of that shape gives NULL, never an error.
     """
-    return F.from_json(_col(body), schema)
+    return F.when(is_json_object(body), F.from_json(_col(body), schema))
 
 
 def is_json_object(body) -> Column:
-    """True when the text parses as a JSON object (truncated or empty text does not)."""
+    """True when the text is exactly one JSON object, white space around it aside.
+
+    The text is read as the only element of an array, so text after the object,
+    a second object and a cut-off end are all refused, as are single quotes.
+    """
     b = _col(body)
-    return F.coalesce(F.try_parse_json(b).isNotNull() & F.ltrim(b).startswith("{"), F.lit(False))
+    alone = F.from_json(F.concat(F.lit("["), b, F.lit("]")), T.ArrayType(T.StringType()), {"allowSingleQuotes": "false"})
+    return F.coalesce(b.rlike(r"^\s*\{") & (F.size(alone) == 1), F.lit(False))
 
 
 def json_serialize(c) -> Column:
@@ -38,4 +43,4 @@ def envelope_documents(content, element: T.DataType = DOCUMENT_SCHEMA) -> Column
     not one JSON object with such an array.  ``element`` may be ``StringType``
     to keep each document as its JSON text."""
     parsed = F.from_json(_col(content), T.StructType([T.StructField(ENVELOPE_FIELD, T.ArrayType(element))]))
-    return parsed[ENVELOPE_FIELD]
+    return F.when(is_json_object(content), parsed[ENVELOPE_FIELD])

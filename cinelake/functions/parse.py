@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cinelake.schemas import NULL_MARKER
 
 # A whole number: digits with an optional leading minus.
-WHOLE_NUMBER = r"^-?[0-9]+$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 # A dot-decimal number: a whole number with an optional dot fraction.
-DOT_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+DOT_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Java regex of white space, used to trim list pieces.
 _EDGE_SPACE = r"^\s+|\s+$"
 

@@ -8,10 +8,14 @@ history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.workspace import cut_lineage
+from cinelake.operators.components import connected_components
+from cinelake.operators.enrich import assign_positions
+from cinelake.workspace import cut_lineage, stored
 
 
 def credit_edges(credits: DataFrame) -> DataFrame:
@@ -19,33 +23,27 @@ def credit_edges(credits: DataFrame) -> DataFrame:
     return credits.where(F.col("nomeartista").isNotNull()).select("id", "nomeartista").distinct()
 
 
-def connected_artists(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_artists(edges: DataFrame) -> DataFrame:
     """Label every artist with the smallest artist name reachable through
     shared titles: ``nomeartista, component, size``.
 
-    Labels alternate between the two sides: a title takes the smallest label
-    of its artists and an artist the smallest label of its titles, until no
-    artist label changes.
+    Artists are numbered once.  Each title links its artists to the first of
+    them, so a title adds one link per artist and not one per pair.
     """
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select("nomeartista").distinct().withColumn("label", F.col("nomeartista")))
-    for _ in range(max_iterations):
-        title_labels = edges.join(labels, "nomeartista").groupBy("id").agg(F.min("label").alias("label"))
-        new = edges.join(title_labels, "id").groupBy("nomeartista").agg(F.min("label").alias("label"))
-        new = cut_lineage(new)
-        changed = new.alias("n").join(labels.alias("o"), "nomeartista").where(F.col("n.label") < F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("nomeartista", F.col("label").alias("component"), "size")
+    edges = stored(edges, "credit-links")
+    artists = stored(assign_positions(edges.select("nomeartista").distinct(), "nomeartista"), "numbered-artists")
+    placed = edges.join(artists, "nomeartista").select("id", "position")
+    first = placed.groupBy("id").agg(F.min("position").alias("first"))
+    groups = connected_components(placed.join(first, "id"), "position", "first").withColumnsRenamed({"node": "position", "component": "_group"})
+    grouped = artists.join(groups, "position", "left").select("nomeartista", F.coalesce("_group", "position").alias("_group"))
+    named = grouped.groupBy("_group").agg(F.min("nomeartista").alias("component"), F.count(F.lit(1)).alias("size"))
+    return grouped.join(named, "_group").select("nomeartista", "component", "size")
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_iterations: int = 300,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank on the undirected bipartite graph of ``edges``.
@@ -67,29 +65,27 @@ def pagerank(
     links = cut_lineage(both.join(degree, "src"))
     ranks = cut_lineage(degree.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")))
     base = (1.0 - damping) / n
-    for i in range(1, max_iterations + 1):
+
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), (F.col("rank") / F.col("deg")).alias("c")
         )
-        new = contrib.groupBy("node").agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
-        if i % check_every:
-            ranks = new
-            continue
-        # Every few iterations: materialise (cutting the lineage) and test convergence.
-        new = cut_lineage(new)
-        delta = (
-            new.alias("n")
-            .join(ranks.alias("o"), "node")
-            .agg(F.max(F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank")))
-            .first()[0]
-        )
+        return contrib.groupBy("node").agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
+
+    delta = None
+    while delta is None or delta >= tolerance:
+        for _ in range(check_every - 1):
+            ranks = step(ranks)
+        # Both sides of the comparison are materialised, so no iteration runs twice.
+        ranks = cut_lineage(ranks)
+        new = cut_lineage(step(ranks))
+        change = F.max(F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank"))
+        delta = new.alias("n").join(ranks.alias("o"), "node").agg(change).first()[0]
         ranks = new
-        if delta is not None and delta < tolerance:
-            break
     return ranks.select(F.col("node.kind").alias("kind"), F.col("node.node").alias("node"), "rank")
 
 
-def hops_from_title(edges: DataFrame, start: str, max_hops: int = 1000) -> DataFrame:
+def hops_from_title(edges: DataFrame, start: str) -> DataFrame:
     """Breadth-first distance of each artist from title ``start``: the fewest
     titles on a path (artists of ``start`` have 1).  Returns ``nomeartista, hops``."""
     edges = cut_lineage(edges)
@@ -97,7 +93,7 @@ def hops_from_title(edges: DataFrame, start: str, max_hops: int = 1000) -> DataF
     frontier_titles = spark.createDataFrame([(start,)], "id string")
     seen_titles = frontier_titles
     found = spark.createDataFrame([], "nomeartista string, hops int")
-    for hop in range(1, max_hops + 1):
+    for hop in count(1):
         reached = edges.join(frontier_titles, "id").select("nomeartista").distinct()
         new_artists = cut_lineage(reached.join(found, "nomeartista", "left_anti").withColumn("hops", F.lit(hop)))
         if new_artists.isEmpty():

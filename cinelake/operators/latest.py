@@ -60,6 +60,7 @@ def pick_one(
     for i, (name, direction) in enumerate(order):
         c = F.col(name)
         if direction == DESC:
+            ordering.append(c.isNull().alias(f"_n{i}"))
             c = _descending(c, types[name])
         ordering.append(c.alias(f"_o{i}"))
     record = F.struct(*ordering, *[F.col(c).alias(c) for c in payload])

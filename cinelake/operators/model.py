@@ -17,19 +17,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.parse import dot_decimal, whole_number
 from cinelake.operators.latest import pick_max
-
-
-def join_using(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
-    """Equi-join on shared column names; the key appears once and NULL keys never match."""
-    return left.join(right, key, how)
-
-
-def star_join(fact: DataFrame, dimensions: list[tuple[DataFrame, str]]) -> DataFrame:
-    """Inner-join a fact to each ``(dimension, key)`` in turn."""
-    out = fact
-    for dim, key in dimensions:
-        out = out.join(dim, key, "inner")
-    return out
+from cinelake.workspace import stored
 
 
 def imdb_side(current: DataFrame) -> DataFrame:
@@ -108,16 +96,22 @@ SELECT
     i.genero,
     i.tituloPrincipal
 FROM FatoFilmes f
-JOIN DimensaoTmdb t ON f.idTmdb = t.idTmdb
+JOIN DimensaoTmdb t ON f.idImdb = t.idImdb
 JOIN DimensaoImdb i ON f.idImdb = i.idImdb
 """
 
 
 def wide_result(spark: SparkSession, imdb: DataFrame, tmdb: DataFrame) -> DataFrame:
-    """Build the three tables, expose them as views and derive the wide result by SQL."""
+    """Build the three tables, expose them as views and derive the wide result by SQL.
+
+    The document dimension keeps the title key here and is joined on it: titles
+    may share a document id or have none.  Both sides are written once, since
+    the fact table and a dimension read each of them.
+    """
+    imdb, tmdb = stored(imdb, "star-titles"), stored(tmdb, "star-documents")
     views = {
         "FatoFilmes": fact_movies(imdb, tmdb),
-        "DimensaoTmdb": dim_tmdb(tmdb),
+        "DimensaoTmdb": tmdb.select("idImdb", "idTmdb", "generos", "originalLanguage", "releaseDate"),
         "DimensaoImdb": dim_imdb(imdb),
     }
     return sql_over_views(spark, views, WIDE_RESULT_SQL)

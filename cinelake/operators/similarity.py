@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.workspace import stored
+
 _WORD = regex.compile(r"\p{L}+")
 
 
@@ -84,7 +86,8 @@ def similar_pairs(texts: DataFrame, key: str, column: str, threshold: float = 0.
     """Pairs ``a < b`` of keys whose texts' shingle sets have Jaccard
     similarity at least ``threshold``, with the similarity."""
     sig = texts.select(key, text_signatures(F.col(column), bands, rows).alias("s")).select(key, "s.shingles", "s.buckets")
-    sig = sig.where(F.size("shingles") > 0)
+    # Written before anything reads it: the signatures are used four times.
+    sig = stored(sig, "text-signatures").where(F.size("shingles") > 0)
     banded = sig.select(key, F.posexplode("buckets").alias("band", "bucket"))
     a = banded.select(F.col(key).alias("a"), "band", "bucket")
     b = banded.select(F.col(key).alias("b"), "band", "bucket")

@@ -11,6 +11,7 @@ from cinelake.operators.titles import decade, title_facts, title_genres
 from cinelake.functions.parse import dot_decimal
 from cinelake.schemas import CREDIT_FIELDS, NA_MARKER, NULL_MARKER, TITLE_LEVEL_FIELDS
 from cinelake.sources import raw_table
+from cinelake.workspace import stored
 
 
 def _credits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,9 +219,11 @@ def costar_pairs(spark: SparkSession, tables_dir: str, min_shared: int = 2, max_
     """Pairs of artists credited together on at least ``min_shared`` titles,
     ignoring titles whose cast exceeds ``max_cast`` artists (so no title
     emits more than ``max_cast``² / 2 pairs)."""
-    cast = _artist_titles(_credits(spark, tables_dir))
+    cast = stored(_artist_titles(_credits(spark, tables_dir)), "casts")
     sizes = cast.groupBy("id").agg(F.count(F.lit(1)).alias("cast_size"))
-    kept = cast.join(sizes.where(F.col("cast_size") <= max_cast).select("id"), "id")
+    # Few titles, written so that Spark knows their size: their artists leave without a shuffle.
+    large = stored(sizes.where(F.col("cast_size") > max_cast).select("id"), "large-casts")
+    kept = cast.join(large, "id", "left_anti")
     a = kept.select("id", F.col("nomeartista").alias("artist_a"))
     b = kept.select("id", F.col("nomeartista").alias("artist_b"))
     pairs = a.join(b, "id").where(F.col("artist_a") < F.col("artist_b"))

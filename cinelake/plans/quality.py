@@ -41,18 +41,18 @@ def credit_rules() -> dict[str, Column]:
     year = F.col("anolancamento")
     rating = F.col("notamedia")
     return {
-        "bad_id": F.coalesce(~F.col("id").rlike(r"^tt[0-9]{7,}$"), F.lit(False)),
+        "bad_id": F.coalesce(~F.col("id").rlike(r"^tt[0-9]{7,}\z"), F.lit(False)),
         "missing_field": F.greatest(*[F.col(c).isNull() for c in CREDIT_FIELDS]),
         "bad_year": _marker_or(
             "anolancamento",
-            year.rlike(r"^[0-9]{4}$") & year.try_cast("int").between(1870, 2030),
+            year.rlike(r"^[0-9]{4}\z") & year.try_cast("int").between(1870, 2030),
         ),
-        "bad_runtime": _marker_or("tempominutos", F.col("tempominutos").rlike(r"^[0-9]+$")),
+        "bad_runtime": _marker_or("tempominutos", F.col("tempominutos").rlike(r"^[0-9]+\z")),
         "bad_rating": _marker_or(
             "notamedia",
-            rating.rlike(r"^[0-9]+\.[0-9]$") & rating.try_cast("double").between(1.0, 10.0),
+            rating.rlike(r"^[0-9]+\.[0-9]\z") & rating.try_cast("double").between(1.0, 10.0),
         ),
-        "bad_votes": _marker_or("numerovotos", F.col("numerovotos").rlike(r"^[0-9]+$")),
+        "bad_votes": _marker_or("numerovotos", F.col("numerovotos").rlike(r"^[0-9]+\z")),
         "bad_gender": F.coalesce(~F.col("generoartista").isin("actor", "actress"), F.lit(False)),
     }
 
@@ -75,7 +75,9 @@ def route_credit_lines(credits: DataFrame, root: str) -> dict[str, DataFrame]:
     parquet_sink_overwrite(checked.where(F.size("rules") == 0).drop("rules"), good_path)
     quarantined = parquet_scan(spark, bad_path)
     counts = quarantined.select(F.explode("rules").alias("rule")).groupBy("rule").agg(F.count(F.lit(1)).alias("lines"))
-    return {"quarantine": quarantined, "trusted": parquet_scan(spark, good_path), "counts": counts}
+    counts_path = layout.quarantine(root, "credit_line_rules")
+    parquet_sink_overwrite(counts, counts_path)
+    return {"quarantine": quarantined, "trusted": parquet_scan(spark, good_path), "counts": parquet_scan(spark, counts_path)}
 
 
 def validate_credit_rows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

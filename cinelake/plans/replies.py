@@ -16,18 +16,20 @@ from cinelake.sources import raw_table
 
 
 def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per attempt (repeated log rows collapse)."""
-    return raw_table(spark, tables_dir, "lookup_replies").dropDuplicates(["request_id"])
+    """One row per attempt (repeated log rows collapse), with ``readable`` instead
+    of the body, so that no body is shuffled."""
+    log = raw_table(spark, tables_dir, "lookup_replies").withColumn("readable", is_json_object("body")).drop("body")
+    return log.dropDuplicates(["request_id"])
 
 
 def _successful():
-    return (F.col("status") == 200) & is_json_object("body")
+    return (F.col("status") == 200) & F.col("readable")
 
 
 def reply_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per enrichment run and HTTP status: attempts, keys and unusable bodies."""
     attempts = _attempts(spark, tables_dir)
-    bad = ~F.coalesce(is_json_object("body"), F.lit(False))
+    bad = ~F.col("readable")
     return attempts.groupBy("run_date", "status").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_distinct("imdb_id").alias("keys"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from cinelake import layout
 from cinelake.functions.json import json_parse
 from cinelake.functions.parse import dot_decimal, whole_number
-from cinelake.functions.paths import load_date_from_path
 from cinelake.operators import enrich
 from cinelake.operators.documents import flat_documents, parse_envelopes
 from cinelake.operators.latest import pick_one
@@ -50,8 +49,8 @@ from cinelake.sinks import (
     raw_csv_sink,
 )
 from cinelake.sinks.versioned import is_committed
-from cinelake.sources import csv_scan_text, parquet_scan, raw_table, snapshot_scan
-from cinelake.workspace import scratch
+from cinelake.sources import csv_scan_text, json_scan_schema, parquet_scan, raw_table
+from cinelake.workspace import scratch, stored
 
 TRUSTED_RENAMES = {"titulopincipal": "tituloPrincipal", "id": "id_IMDB"}
 
@@ -142,15 +141,19 @@ def trusted_series(spark: SparkSession, tables_dir: str, load_date=None, root: s
     return parquet_scan(spark, target)
 
 
+BACKFILL_NOTE = "load_date date, rows_in bigint, fingerprint string, rows_out bigint"
+
+
 def backfill_load_dates(
     spark: SparkSession, tables_dir: str, first=None, last=None, root: str | None = None
 ) -> DataFrame:
     """Rebuild the cleaned trusted table per load date in ``[first, last]``.
 
-    Each date has its own folder and only that folder is replaced.  A date
-    whose folder holds a finished write is skipped, so a stopped backfill
-    resumes where it stopped and a rerun changes nothing.  Returns, per date,
-    the lines in and the lines kept (read back from the written folders).
+    Each date has its own folder and only that folder is replaced.  Beside its
+    data lies a fingerprint of the source lines, written last.  A date whose
+    fingerprint is unchanged is skipped, so a stopped backfill resumes where it
+    stopped, a rerun changes nothing, and a date that got new lines is rebuilt.
+    Returns, per date, the lines in and the lines kept.
     """
     credits = _credits(spark, tables_dir)
     root = root or scratch(spark, "backfill_load_dates")
@@ -159,26 +162,21 @@ def backfill_load_dates(
         scope = scope.where(F.col("load_date") >= F.lit(as_date(first)))
     if last is not None:
         scope = scope.where(F.col("load_date") <= F.lit(as_date(last)))
+    line = F.xxhash64(*CREDIT_FIELDS).cast("decimal(38,0)")
+    sources = scope.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows_in"), F.sum(line).cast("string").alias("fingerprint"))
+    kept = []
     # One row per landing date: the list of dates is small.
-    dates = [r[0] for r in scope.select("load_date").distinct().orderBy("load_date").collect()]
-    for d in dates:
-        target = layout.trusted_csv_dated(root, d)
-        if is_committed(spark, target):
-            continue
-        parquet_sink_overwrite(clean_credit_lines(lines_of(credits, d)), target)
-    rows_in = scope.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows_in"))
-    if not dates:
-        return rows_in.withColumn("rows_out", F.lit(0).cast("bigint"))
-    written = spark.read.parquet(*[layout.trusted_csv_dated(root, d) for d in dates]).select(
-        F.input_file_name().alias("_file")
-    )
-    # The folder of each written file gives its date.
-    rows_out = written.select(load_date_from_path(F.regexp_replace("_file", "/[^/]*$", "")).alias("load_date")).groupBy(
-        "load_date"
-    ).agg(F.count(F.lit(1)).alias("rows_out"))
-    return rows_in.join(rows_out, "load_date", "left").select(
-        "load_date", "rows_in", F.coalesce("rows_out", F.lit(0)).cast("bigint").alias("rows_out")
-    )
+    for source in sources.orderBy("load_date").collect():
+        target = layout.trusted_csv_dated(root, source.load_date)
+        # Readers of the data skip names that begin with an underscore.
+        note = f"{target}/_source"
+        known = parquet_scan(spark, note).first() if is_committed(spark, target) and is_committed(spark, note) else None
+        if known is None or (known.rows_in, known.fingerprint) != (source.rows_in, source.fingerprint):
+            parquet_sink_overwrite(clean_credit_lines(lines_of(credits, source.load_date)), target)
+            known = (*source, parquet_scan(spark, target).count())
+            parquet_sink_overwrite(spark.createDataFrame([known], BACKFILL_NOTE), note)
+        kept.append((known[0], known[1], known[3]))
+    return spark.createDataFrame(kept, "load_date date, rows_in bigint, rows_out bigint")
 
 
 # -- landing ------------------------------------------------------------------
@@ -266,14 +264,14 @@ def genre_keys(lines: DataFrame, genre: str) -> DataFrame:
 
 def run_enrichment(
     keys: DataFrame, documents: DataFrame, folder: str, batch_size: int = 1000
-) -> DataFrame:
-    """Batch the keys, look them up and write one envelope file per batch into
-    ``folder``.  Returns the per-key result with ``body`` (evaluate it once)."""
+) -> tuple[DataFrame, list[str]]:
+    """Batch the keys, look each up once and write one envelope file per batch
+    into ``folder``.  Returns the per-key result with ``body``, and the files
+    written, one per batch: a folder may also hold files of an earlier run."""
     batched = enrich.assign_batches(keys, "id", batch_size)
-    looked = enrich.lookup_enrich(batched, "id", documents)
+    looked = stored(enrich.lookup_enrich(batched, "id", documents), "looked-up-keys")
     written = json_envelope_sink(enrich.pack_envelopes(looked), folder)
-    written.count()
-    return looked
+    return looked, [row.path for row in written.select("path").collect()]
 
 
 def enrich_genre_lookup(
@@ -295,7 +293,7 @@ def enrich_genre_lookup(
     root = root or scratch(spark, "enrich_genre_lookup")
     keys = genre_keys(lines_of(credits, d), genre)
     documents = enrich.latest_found_documents(raw_table(spark, tables_dir, "lookup_replies"))
-    looked = run_enrichment(keys, documents, layout.raw_json_dir(root, d), batch_size)
+    looked, _ = run_enrichment(keys, documents, layout.raw_json_dir(root, d), batch_size)
     return looked.select(
         F.col("id").alias("imdb_id"), "position", "batch_no", "found", F.col("tmdb_id").cast("int").alias("tmdb_id")
     )
@@ -328,15 +326,18 @@ def daily_lake_refresh(
     d = _default_date(credits, load_date)
     root = root or scratch(spark, "daily_lake_refresh")
 
-    land_raw_csv(spark, tables_dir, d, root).collect()
-    landed = csv_scan_text(spark, layout.raw_csv_dir(root, "movies", d))
+    lines = {row.entity: row.lines for row in land_raw_csv(spark, tables_dir, d, root).collect()}
+    if lines["movies"]:
+        landed = csv_scan_text(spark, layout.raw_csv_dir(root, "movies", d))
+    else:
+        landed = lines_of(credits, d).limit(0)
 
     keys = genre_keys(landed, genre)
     documents = enrich.latest_found_documents(raw_table(spark, tables_dir, "lookup_replies"))
-    looked = run_enrichment(keys, documents, layout.raw_json_dir(root, d), batch_size)
+    looked, files = run_enrichment(keys, documents, layout.raw_json_dir(root, d), batch_size)
 
     parquet_sink_overwrite(clean_credit_lines(landed), layout.trusted_csv(root))
-    envelopes = snapshot_scan(spark, root, "json", "movies", d, schema=ENVELOPE_SCHEMA)
+    envelopes = json_scan_schema(spark, files, ENVELOPE_SCHEMA) if files else spark.createDataFrame([], ENVELOPE_SCHEMA)
     parquet_sink_overwrite(envelopes.select(F.explode("movies").alias("m")).select("m.*"), layout.trusted_json(root))
 
     # The day's current line per title among complete lines (landing time is

@@ -95,7 +95,7 @@ def json_envelope_sink(envelopes: DataFrame, folder: str, name_template: str = "
                 target = f"{base}/{name_template.format(n=int(n))}"
                 with filesystem.open_output_stream(target) as out:
                     out.write(data)
-                paths.append(target)
+                paths.append(f"{folder.rstrip('/')}/{name_template.format(n=int(n))}")
                 sizes.append(len(data))
             yield pd.DataFrame({"batch_no": pdf["batch_no"].astype("int32"), "path": paths, "bytes": sizes})
 

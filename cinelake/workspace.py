@@ -9,6 +9,7 @@ created and registered as the checkpoint directory.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -21,6 +22,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if found:
         return found.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="cinelake-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

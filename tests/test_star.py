@@ -19,7 +19,7 @@ def expected_wide(sf001):
     rows = []
     for key, line in lines.items():
         d = docs.get(key)
-        if d is None or d["id"] is None:
+        if d is None:
             continue
         rows.append((
             key, d["id"], brute.dot_decimal(line["notamedia"]), brute.whole(line["numerovotos"]),
