@@ -30,6 +30,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from cinelake.llm.batches import small
+
 #: How the vocabulary's texts are split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -178,7 +180,7 @@ def encoded(docs: DataFrame, vocabulary: str, text: str = "text", ids: bool = Tr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = TreeCodec(ranks.value)
-        for batch in batches:
+        for batch in small(batches):
             out: dict[str, list] = {field.name: [] for field in added}
             for value in batch.column(text):
                 tokens = codec.encode(value.as_py() or "")

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.llm.batches import small
+
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 
@@ -264,7 +266,7 @@ def identify(docs: DataFrame, model: Model | None, text: str = "text") -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = Labeller(shared.value)
         names = np.array([*shared.value.languages, UNKNOWN], object)
-        for batch in batches:
+        for batch in small(batches, 1024):
             column, *fields = text.split(".")
             texts = batch.column(column)
             for name in fields:

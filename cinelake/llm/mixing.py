@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.llm.batches import small
 from cinelake.operators.enrich import assign_positions
 from cinelake.workspace import stored
 
@@ -110,7 +111,7 @@ def reduce_level(rows: DataFrame) -> DataFrame:
             return table.set_column(table.schema.get_field_index("_open"), "_open", pa.array(is_open, pa.bool_())).to_batches()
 
         held = None
-        for batch in batches:
+        for batch in small(batches, 1024):
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table.cast(held.schema)])
             if not table.num_rows:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinelake.llm.batches import small
 from cinelake.operators.components import connected_components
 from cinelake.workspace import stored
 
@@ -53,7 +54,7 @@ def with_fingerprints(docs: DataFrame, text: str = "text", shingle: int = 4, car
     """``docs`` with ``fingerprint`` (the 64 bits as a signed long)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches, 1024):
             found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(text)], np.uint64).view(np.int64)
             rest = batch if carry_text else batch.drop_columns([text])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(found)], names=[*rest.schema.names, "fingerprint"])
