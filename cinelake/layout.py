@@ -75,6 +75,16 @@ def trusted_json_lines(root: str) -> str:
     return f"{root}/Trusted/Parquet/Movies/JSONLines"
 
 
+def trusted_json_inferred(root: str) -> str:
+    """Movie documents with every field that they hold."""
+    return f"{root}/Trusted/Parquet/Movies/JSON4"
+
+
+def title_history(root: str) -> str:
+    """Past and present states of each title."""
+    return f"{root}/Processed-Trusted/Parquet/Movies/history"
+
+
 def trusted_current_credits(root: str) -> str:
     return f"{root}/Trusted/Parquet/Movies/CurrentCredits"
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.schemas import CREDIT_FIELDS
+from cinelake.schemas import CREDIT_FIELDS, SERIES_FIELDS
 
 ASC = "asc"
 DESC = "desc"
@@ -56,16 +56,18 @@ def pick_one(
     """
     types = dict(df.dtypes)
     payload = [c for c in (payload if payload is not None else df.columns) if c not in keys]
-    ordering = []
+    ordering, held = [], {}  # an ascending column is held as it is and not twice
     for i, (name, direction) in enumerate(order):
         c = F.col(name)
         if direction == DESC:
             ordering.append(c.isNull().alias(f"_n{i}"))
             c = _descending(c, types[name])
+        else:
+            held[name] = f"_o{i}"
         ordering.append(c.alias(f"_o{i}"))
-    record = F.struct(*ordering, *[F.col(c).alias(c) for c in payload])
+    record = F.struct(*ordering, *[F.col(c).alias(c) for c in payload if c not in held])
     picked = df.groupBy(*keys).agg(F.min(record).alias("_pick"))
-    return picked.select(*keys, *[F.col("_pick")[c].alias(c) for c in payload])
+    return picked.select(*keys, *[F.col("_pick")[held.get(c, c)].alias(c) for c in payload])
 
 
 def pick_max(
@@ -82,14 +84,12 @@ def pick_max(
     return picked.select(*keys, *[F.col("_pick")[c].alias(c) for c in payload])
 
 
-# The current line of a title: latest landing, then latest write, then the
-# smallest artist name and character (NULL first) as a stable tie-break.
-CURRENT_LINE_ORDER = [
-    ("load_date", DESC),
-    ("landed_at", DESC),
-    ("nomeartista", ASC),
-    ("personagem", ASC),
-]
+def line_order(credits: DataFrame) -> list[tuple[str, str]]:
+    """Which of a title's lines of one landing describes it: the latest write, then
+    the smallest artist name, character and other CSV fields (NULL first)."""
+    names = ["nomeartista", "personagem"]
+    names += [f for f in SERIES_FIELDS if f in credits.columns and f not in ("id", *names)]
+    return [("landed_at", DESC), *[(name, ASC) for name in names]]
 
 
 def current_lines(
@@ -99,7 +99,8 @@ def current_lines(
     payload: Sequence[str] | None = None,
     fields: Sequence[str] = CREDIT_FIELDS,
 ) -> DataFrame:
-    """The current line of each title.
+    """The current line of each title: of its latest landing, the first by
+    :func:`line_order`.
 
     With ``complete_only`` only lines with no NULL among the CSV ``fields``
     compete (the trusted table drops the others).
@@ -107,12 +108,10 @@ def current_lines(
     if complete_only:
         credits = credits.na.drop(how="any", subset=list(fields))
     payload = list(payload) if payload is not None else [c for c in credits.columns if c != key]
-    return pick_one(credits, [key], CURRENT_LINE_ORDER, payload)
+    return pick_one(credits, [key], [("load_date", DESC), *line_order(credits)], payload)
 
 
 def current_lines_per_load(credits: DataFrame, payload: Sequence[str] | None = None) -> DataFrame:
-    """The line of each title on each load date (latest write, then smallest
-    artist name and character)."""
-    order = [("landed_at", DESC), ("nomeartista", ASC), ("personagem", ASC)]
+    """The line of each title on each load date, the first by :func:`line_order`."""
     payload = list(payload) if payload is not None else [c for c in credits.columns if c not in ("id", "load_date")]
-    return pick_one(credits, ["id", "load_date"], order, payload)
+    return pick_one(credits, ["id", "load_date"], line_order(credits), payload)

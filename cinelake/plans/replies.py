@@ -7,12 +7,13 @@ report first keeps one row per attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.json import is_json_object
 from cinelake.functions.paths import load_date_from_path
 from cinelake.sources import raw_table
+from cinelake.workspace import stored
 
 
 def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,3 +93,36 @@ def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select(F.lit("lookup_replies").alias("source"), "load_date", "total", "late")
 
     return credit_lines("film_credits").unionByName(credit_lines("series_credits")).unionByName(envelopes).unionByName(replies)
+
+
+def reply_latency_profile(spark: SparkSession, tables_dir: str, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+    """Seconds from sending to logging per run and status: the mean and exact
+    percentiles, each the latency of a real attempt.
+
+    Attempts are counted per second first.  That tells in which second each
+    percentile lies, and only the attempts of those seconds are ranked, so a
+    status that most attempts share is never sorted as a whole.
+    """
+    log = raw_table(spark, tables_dir, "lookup_replies")
+    # An interval of local times does not depend on the session's time zone.
+    waited = lambda part: F.extract(F.lit(part), F.col("logged_at") - F.col("requested_at"))
+    minutes = (waited("DAY").cast("long") * 24 + waited("HOUR")) * 60 + waited("MINUTE")
+    micros = minutes * 60_000_000 + (waited("SECOND") * 1_000_000).cast("long")
+    attempts = log.groupBy("request_id").agg(F.min(F.struct("run_date", "status", micros.alias("micros"))).alias("a")).select("a.*")
+    group = ["run_date", "status"]
+    counted = stored(attempts.groupBy(*group, "micros").agg(F.count(F.lit(1)).alias("n")), "latencies")
+    counted = counted.withColumn("second", F.floor(F.col("micros") / 1_000_000))
+    totals = counted.groupBy(*group).agg(F.sum("n").alias("attempts"), (F.sum(F.col("micros") * F.col("n")) / F.sum("n") / 1e6).alias("avg_seconds"))
+
+    seconds = counted.groupBy(*group, "second").agg(F.sum("n").alias("n")).join(totals, group)
+    up_to = F.sum("n").over(Window.partitionBy(*group).orderBy("second"))
+    percent = F.explode(F.array(*map(F.lit, percents))).alias("percent")
+    places = seconds.withColumn("before", up_to - F.col("n")).select("*", percent)
+    places = places.withColumn("place", F.expr("(attempts * percent + 99) div 100") - F.col("before")).where("place between 1 and n")
+
+    near = counted.join(places.select(*group, "second", "percent", "place"), [*group, "second"])
+    reached = F.sum("n").over(Window.partitionBy(*group, "percent").orderBy("micros")) >= F.col("place")
+    found = near.withColumn("reached", reached).where("reached").groupBy(*group).agg(
+        *[(F.min(F.when(F.col("percent") == p, F.col("micros"))) / 1e6).alias(f"p{p}_seconds") for p in percents]
+    )
+    return totals.join(found, group)

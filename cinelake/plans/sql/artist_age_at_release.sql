@@ -3,7 +3,9 @@ WITH cur AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (
             PARTITION BY id
-            ORDER BY load_date DESC, landed_at DESC, nomeartista ASC NULLS FIRST, personagem ASC NULLS FIRST) AS rn
+            ORDER BY load_date DESC, landed_at DESC, nomeartista ASC NULLS FIRST, personagem ASC NULLS FIRST,
+                titulopincipal NULLS FIRST, titulooriginal NULLS FIRST, anolancamento NULLS FIRST, tempominutos NULLS FIRST, genero NULLS FIRST, notamedia NULLS FIRST,
+                numerovotos NULLS FIRST, generoartista NULLS FIRST, anonascimento NULLS FIRST, anofalecimento NULLS FIRST, profissao NULLS FIRST, titulosmaisconhecidos NULLS FIRST) AS rn
         FROM film_credits) WHERE rn = 1
 ),
 facts AS (

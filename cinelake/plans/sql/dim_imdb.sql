@@ -7,5 +7,7 @@ WITH complete AS (
       AND anonascimento IS NOT NULL AND anofalecimento IS NOT NULL AND profissao IS NOT NULL
       AND titulosmaisconhecidos IS NOT NULL)
 SELECT id AS idImdb, anolancamento AS anoLancamento, genero, titulopincipal AS tituloPrincipal FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_date DESC, landed_at DESC, nomeartista, personagem) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_date DESC, landed_at DESC, nomeartista, personagem,
+        titulopincipal, titulooriginal, anolancamento, tempominutos, genero, notamedia,
+        numerovotos, generoartista, anonascimento, anofalecimento, profissao, titulosmaisconhecidos) AS rn
     FROM complete) WHERE rn = 1
