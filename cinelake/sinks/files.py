@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from cinelake.sources.files import PIPE
 
 
-def raw_csv_sink(df: DataFrame, path: str, sep: str = PIPE) -> None:
+def raw_csv_sink(df: DataFrame, path: str, sep: str = PIPE, rows_per_file: int = 500_000) -> None:
     """Land rows as UTF-8 delimited text with a header, replacing ``path``.
 
     Values round-trip unchanged: fields holding the separator, quotes, line
     breaks or outer spaces are quoted, and a quote inside a field is doubled.
-    NULL is written as an empty field.
+    NULL is written as an empty field, empty text as a quoted one.  A file holds
+    at most ``rows_per_file`` rows, so that readers can share the work.
     """
     (
         df.write.mode("overwrite")
@@ -32,6 +33,7 @@ def raw_csv_sink(df: DataFrame, path: str, sep: str = PIPE) -> None:
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", rows_per_file)
         .csv(path)
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinelake import layout
@@ -18,6 +19,8 @@ from cinelake.functions.parse import dot_decimal, null_tokens, whole_number
 from cinelake.schemas import DEFAULT_NULL_TOKENS
 
 PIPE = "|"
+#: Stands for a quoted empty field while a file is read; a private character of Unicode.
+QUOTED_EMPTY = "\ue000"
 
 
 def _csv_options(sep: str) -> dict[str, str]:
@@ -40,8 +43,15 @@ def csv_scan_inferred(spark: SparkSession, path: str, sep: str = PIPE) -> DataFr
 
 
 def csv_scan_text(spark: SparkSession, path: str, sep: str = PIPE) -> DataFrame:
-    """Delimited text with a header, every column read as text."""
-    return spark.read.options(**_csv_options(sep)).csv(path)
+    """Delimited text with a header, every column read as text.
+
+    Values come back as :func:`cinelake.sinks.raw_csv_sink` got them: line breaks
+    inside quotes belong to the value, an empty field is NULL, and a quoted empty
+    one is empty text.  Spark reads files with such line breaks whole, so the
+    sink bounds their length.
+    """
+    rows = spark.read.options(**_csv_options(sep)).option("multiLine", "true").option("emptyValue", QUOTED_EMPTY).csv(path)
+    return rows.select(*[F.when(F.col(f"`{c}`") == QUOTED_EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in rows.columns])
 
 
 def csv_scan_schema(spark: SparkSession, path: str, schema: T.StructType, sep: str = PIPE) -> DataFrame:

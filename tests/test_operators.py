@@ -20,6 +20,8 @@ from cinelake.operators.transforms import (
     rename_columns,
 )
 from cinelake.schemas import DEFAULT_NULL_TOKENS
+from cinelake.sinks import raw_csv_sink
+from cinelake.sources import csv_scan_text
 
 
 def test_number_parsing_accepts_only_plain_numbers(spark):
@@ -140,3 +142,11 @@ def test_latest_write_wins_in_any_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == {"a": dt.datetime(2026, 11, 1, 1, 30, 0, 5), "b": dt.datetime(1969, 12, 31, 23, 59, 59)}
+
+
+def test_landed_text_comes_back_unchanged(spark, tmp_path):
+    # Values made up to be hard for delimited text.
+    values = ["a", "", None, " ", " a ", "a|b", '"', 'a "b" c', '""', "a\nb", "a\r\nb", "a\rb", "\n", "\\N", "\\", 'a\\"', "NA", "é", "#x", ","]
+    rows = [(str(i), v, w) for i, (v, w) in enumerate(zip(values, values[::-1]))]
+    raw_csv_sink(spark.createDataFrame(rows, "id string, v string, w string").coalesce(1), str(tmp_path / "landed"), rows_per_file=7)
+    assert sorted(map(tuple, csv_scan_text(spark, str(tmp_path / "landed")).collect())) == sorted(rows)
