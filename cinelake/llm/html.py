@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -95,6 +96,7 @@ def parse(source: str) -> list[Element]:
     """
     root = Element("body", None, "body")
     containers, at, pieces, link, count = [root], root, [], 0, 0
+    opened = Counter()  # tags of the open elements from ``at`` up
     linked, last, skip_to = 0, 0, 0
 
     def flush() -> None:
@@ -138,26 +140,31 @@ def parse(source: str) -> list[Element]:
             flush()
             link = 0
             if at.tag == "p" and not closing:
+                opened["p"] -= 1
                 at = at.parent  # a paragraph ends where the next block begins
         if closing:
-            open_tag = at
-            while open_tag.parent and open_tag.tag != tag:
-                open_tag = open_tag.parent
-            if open_tag.parent:
-                flush() if tag not in INLINE else None
-                at = open_tag.parent
+            while opened[tag]:
+                opened[at.tag] -= 1
+                at, closed = at.parent, at.tag
+                if closed == tag:
+                    break
             continue
         if tag in VOID or tag in ("html", "body"):
             continue
         attributes = {m[1].lower(): (m[2] or "").strip("\"'") for m in ATTRIBUTE.finditer(found[3])} if found[3] else {}
         if at.skipped or is_aside(tag, attributes, at):
-            if not at.skipped or tag == at.tag:
-                at = Element(tag, at, at.path, True, at.home or at, at.depth)
+            # Inside, all blocks are followed, so that each closing tag finds its own element.
+            if at.skipped and tag in INLINE and not opened[tag]:
+                continue
+            at = Element(tag, at, at.path, True, at.home or at, at.depth)
         elif tag in CONTAINERS and at.depth == DEEPEST:
             at = Element(tag, at, at.path, False, at.home or at, at.depth)
         elif tag in CONTAINERS:
             at = Element(tag, at, f"{at.path}/{step(tag, attributes)}", depth=at.depth + 1)
             containers.append(at)
+        else:
+            continue
+        opened[tag] += 1
     if not at.skipped:
         pieces.append(source[last:].partition("<")[0])
     flush()

@@ -26,6 +26,16 @@ def test_only_the_article_is_left():
     assert plain("<div>" * 3000 + "deep" + "</div>" * 3000) == "deep"
 
 
+def test_closing_tags_in_a_skipped_element_stay_inside():
+    page = "<div class=entry><p>A</p><{0}><div>ad 1<section><p>ad 2</section></div><p>ad 3</p><ul><li>ad 4</ul></{0}><p>B</p></div><div>C</div>"
+    for tag in ("aside", "nav", "form", "footer"):
+        containers = html.parse(page.format(tag))
+        assert html.text_at(containers, ["body/div.entry"]) == "A\nB", tag
+        assert html.text_at(containers, ["body"]) == "A\nB\nC", tag
+    assert plain("<div><p>A <span hidden>x<span>y</span>z</span> B</p></div>") == "A B"
+    assert plain("<div><nav>never closed</div><p>Text.") == "Text."
+
+
 def test_a_page_follows_its_host(spark):
     body = '<div class="a{n}"><div class="text"><p>{text}</p></div><div class="box"><p>{box}</p></div></div>'
     pages = [(i, f"https://h.example/{i}", body.format(n=i, text="An article of some length. " * 9, box="Some text in a box. " * 5), "x") for i in range(9)]
