@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from cinelake.workspace import stored
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.I)
+#: Name and value; values are consumed, so that no word in them counts as a name.
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 NAME_PARTS = re.compile(r"[a-z]+|\d+")
 
@@ -64,6 +65,14 @@ class Element:
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
+def attributes_of(source: str) -> dict[str, str]:
+    """Attributes of a tag by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    return found
+
+
 def is_aside(tag: str, attributes: dict[str, str], inside: Element) -> bool:
     """Whether an element is a menu, advert, notice, comment or the like."""
     if tag in ASIDE or "hidden" in attributes or HIDDEN.search(attributes.get("style", "")) or attributes.get("aria-hidden") == "true":
@@ -151,7 +160,7 @@ def parse(source: str) -> list[Element]:
             continue
         if tag in VOID or tag in ("html", "body"):
             continue
-        attributes = {m[1].lower(): (m[2] or "").strip("\"'") for m in ATTRIBUTE.finditer(found[3])} if found[3] else {}
+        attributes = attributes_of(found[3]) if found[3] and not at.skipped else {}
         if at.skipped or is_aside(tag, attributes, at):
             # Inside, all blocks are followed, so that each closing tag finds its own element.
             if at.skipped and tag in INLINE and not opened[tag]:

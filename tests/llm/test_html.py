@@ -36,6 +36,12 @@ def test_closing_tags_in_a_skipped_element_stay_inside():
     assert plain("<div><nav>never closed</div><p>Text.") == "Text."
 
 
+def test_only_names_of_attributes_count():
+    assert plain('<p>The <a href="/wiki/Hidden_Markov_model">hidden Markov model</a> is <a href=/hidden/x>old</a>.</p>') == "The hidden Markov model is old."
+    assert plain('<section title="The hidden valley" data-id="header-3" data-class=ad><p>Text.</p></section>') == "Text."
+    assert plain("<div title='id=menu'>A</div><div CLASS = 'ad'>B</div><div title=\"x\"hidden>C</div><div id=a id=ad>D</div>") == "A\nD"
+
+
 def test_a_page_follows_its_host(spark):
     body = '<div class="a{n}"><div class="text"><p>{text}</p></div><div class="box"><p>{box}</p></div></div>'
     pages = [(i, f"https://h.example/{i}", body.format(n=i, text="An article of some length. " * 9, box="Some text in a box. " * 5), "x") for i in range(9)]
