@@ -34,7 +34,7 @@ RAW = frozenset("script style title textarea template noscript svg math iframe o
 #: Containers nested deeper than this count as part of the one they are in.
 DEEPEST = 100
 #: Elements that hold no article text.
-ASIDE = frozenset("nav footer aside form menu dialog button select fieldset".split())
+ASIDE = frozenset("nav footer aside menu dialog button select fieldset".split())
 #: Tags that neither begin nor end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -46,13 +46,31 @@ ASIDE_NAMES = frozenset(
     "cookie cookies consent gdpr notice notices alert comment comments disqus respond replies share sharing social related recommended breadcrumb "
     "breadcrumbs newsletter subscribe subscription popup modal overlay pagination pager login signup widget toolbar".split()
 )
+#: Marks of readers' comments, which may well be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus respond replies".split())
+#: Names with one of these tell the state of a page or post, not what an element is.
+STATES = frozenset("open closed enabled disabled".split())
+#: The only marks that count on a paragraph.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A marked container is text after all if it holds more than this share of the
+#: page's running text: one whose name says only that, such as "sidebar", or a form
+#: deep in the page; and one whose name has other words too, such as
+#: "layout-sidebar-right", or a form directly in the body, which often wraps the page.
+PLAIN_MARK, PART_MARK = 0.9, 0.5
+#: The share of elements that are never text.
+NEVER = 1.0
 #: A header of one of these holds the title and is part of the text.
 TITLED = frozenset("article post entry story content page title".split())
 
 
 @dataclass
 class Element:
-    """An element that may hold blocks; ``home`` is the container that gets them."""
+    """An element that may hold blocks; ``home`` is the container that gets them.
+
+    ``mark`` is the share of :func:`aside_mark`, and ``aside`` the path of the
+    innermost element around the blocks that is no text by its mark.
+    """
 
     tag: str
     parent: Element | None
@@ -62,6 +80,8 @@ class Element:
     depth: int = 0
     text: int = 0
     total: int = 0
+    mark: float = 0.0
+    aside: str = ""
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -73,22 +93,32 @@ def attributes_of(source: str) -> dict[str, str]:
     return found
 
 
-def is_aside(tag: str, attributes: dict[str, str], inside: Element) -> bool:
-    """Whether an element is a menu, advert, notice, comment or the like."""
+def aside_mark(tag: str, attributes: dict[str, str], inside: Element) -> float:
+    """How surely an element is a menu, advert, notice, comment or the like: the
+    share of the page's running text above which it is text all the same.  0 for
+    an element without any such sign."""
     if tag in ASIDE or "hidden" in attributes or HIDDEN.search(attributes.get("style", "")) or attributes.get("aria-hidden") == "true":
-        return True
+        return NEVER
     if attributes.get("role") in ("navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert"):
-        return True
+        return NEVER
     if tag == "header":
-        return "article" not in inside.path and "main" not in inside.path
-    if tag in ("body", "main", "html"):
-        return False
+        return 0.0 if "article" in inside.path or "main" in inside.path else NEVER
+    if tag in ("body", "main", "html") or tag in HEADINGS or tag in INLINE:
+        return 0.0
+    mark = 0.0 if tag != "form" else PLAIN_MARK if inside.parent else PART_MARK
     for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split():
         parts = NAME_PARTS.findall(name)
-        marks = [p for p in parts if p in ASIDE_NAMES]
-        if marks and not {"no", "has", "with", "without"} & set(parts) and not (marks == ["header"] and TITLED & set(parts)):
-            return True
-    return False
+        words = {p for p in parts if not p.isdigit()}
+        marks = words & ASIDE_NAMES
+        if not marks or {"no", "has", "with", "without"} & words or marks == {"header"} and TITLED & words:
+            continue
+        if tag == "p":
+            mark = NEVER if words <= ADVERT_NAMES else mark
+        elif tag not in CONTAINERS and tag != "form" or marks & COMMENT_NAMES and not STATES & words:
+            return NEVER
+        else:
+            mark = max(mark, PLAIN_MARK if marks == words else PART_MARK)
+    return mark
 
 
 def step(tag: str, attributes: dict[str, str]) -> str:
@@ -161,15 +191,16 @@ def parse(source: str) -> list[Element]:
         if tag in VOID or tag in ("html", "body"):
             continue
         attributes = attributes_of(found[3]) if found[3] and not at.skipped else {}
-        if at.skipped or is_aside(tag, attributes, at):
+        mark = NEVER if at.skipped else aside_mark(tag, attributes, at)
+        if mark == NEVER or mark == PLAIN_MARK and at.depth == DEEPEST:
             # Inside, all blocks are followed, so that each closing tag finds its own element.
             if at.skipped and tag in INLINE and not opened[tag]:
                 continue
             at = Element(tag, at, at.path, True, at.home or at, at.depth)
         elif tag in CONTAINERS and at.depth == DEEPEST:
             at = Element(tag, at, at.path, False, at.home or at, at.depth)
-        elif tag in CONTAINERS:
-            at = Element(tag, at, f"{at.path}/{step(tag, attributes)}", depth=at.depth + 1)
+        elif tag in CONTAINERS or mark and at.depth < DEEPEST:
+            at = Element(tag, at, f"{at.path}/{step(tag, attributes)}", depth=at.depth + 1, mark=mark)
             containers.append(at)
         else:
             continue
@@ -177,15 +208,34 @@ def parse(source: str) -> list[Element]:
     if not at.skipped:
         pieces.append(source[last:].partition("<")[0])
     flush()
-    for element in reversed(containers):
-        element.total += element.text
-        if element.parent:
-            element.parent.total += element.total
+    weigh(containers)
     return containers
 
 
+def weigh(containers: list[Element]) -> None:
+    """Sum up the running text of containers, without those that are no text.
+
+    The surest marks are judged first, so that a long sidebar does not count as
+    text of the page when a form or a loosely named container is compared with it.
+    """
+    for mark in (PLAIN_MARK, PART_MARK, 0.0):
+        if mark and not any(c.mark == mark for c in containers):
+            continue
+        for c in containers:
+            c.total = c.text
+        for c in reversed(containers[1:]):
+            if c.mark <= mark:
+                c.parent.total += c.total
+        for c in containers:
+            if c.mark == mark and c.total > mark * containers[0].total:
+                c.mark = 0.0
+    for c in containers[1:]:
+        c.aside = c.path if c.mark else c.parent.aside
+
+
 def best_path(containers: list[Element]) -> tuple[str, int]:
     """Path and text length of the container that most likely holds the article."""
+    containers = [c for c in containers if not c.aside]
     score = {id(c): float(c.text) for c in containers}
     for c in reversed(containers):
         if c.parent:
@@ -202,9 +252,14 @@ def best_path(containers: list[Element]) -> tuple[str, int]:
 
 def text_at(containers: list[Element], paths: list[str]) -> str:
     """Blocks, in page order, inside the first of ``paths`` that holds text; those
-    of the page's own best container if none does."""
+    of the page's own best container if none does.
+
+    Marked elements inside the path are left out; one around it is not, since the
+    host's pages agreed that the text is there.
+    """
+    within = lambda path, outer: path == outer or path.startswith(outer + "/")
     for path in [*paths, best_path(containers)[0]]:
-        blocks = [b for c in containers if c.path == path or c.path.startswith(path + "/") for b in c.blocks]
+        blocks = [b for c in containers if within(c.path, path) and (not c.aside or within(path, c.aside)) for b in c.blocks]
         if blocks:
             return "\n".join(text for _, text in sorted(blocks))
     return ""

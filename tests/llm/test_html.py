@@ -42,6 +42,30 @@ def test_only_names_of_attributes_count():
     assert plain("<div title='id=menu'>A</div><div CLASS = 'ad'>B</div><div title=\"x\"hidden>C</div><div id=a id=ad>D</div>") == "A\nD"
 
 
+def test_a_word_in_a_name_does_not_drop_the_article():
+    text = "<p>Running text of the article. " * 5
+    lines = "\n".join(["Running text of the article."] * 5)
+    assert plain(f'<div><h2 id="related-work">Related work</h2><p id="notice">One <span class="share-price">two</span>.{text}</div>') == f"Related work\nOne two.\n{lines}"
+    for start, end in [
+        ('<article class="post category-social">', "</article>"),
+        ('<article class="post comments-open">', "</article>"),
+        ('<div class="layout-sidebar-right">', "</div>"),
+        ('<form id="aspnetForm"><div class="page">', "</div></form>"),
+        ('<div class="widget">', "</div>"),
+    ]:
+        page = f'<body><nav>Menu</nav>{start}{text}<div class="ad-box">Buy this.</div><form>Sign up</form>{end}<p class="ad">Buy.</p></body>'
+        assert plain(page) == lines, start
+    comments = f'<div class="post"><p>Short.</p></div><div class="comment-list">{text}</div>'
+    assert plain(comments) == "Short."
+
+
+def test_a_host_overrules_a_mark():
+    page = '<form><div class="text"><p>Short.</p><div class="ad">Buy.</div></div></form><div class="box"><p>A box of text that is much longer.</p></div>'
+    containers = html.parse(page)
+    assert html.text_at(containers, ["body/form/div.text"]) == "Short."
+    assert html.text_at(containers, []) == "A box of text that is much longer."
+
+
 def test_a_page_follows_its_host(spark):
     body = '<div class="a{n}"><div class="text"><p>{text}</p></div><div class="box"><p>{box}</p></div></div>'
     pages = [(i, f"https://h.example/{i}", body.format(n=i, text="An article of some length. " * 9, box="Some text in a box. " * 5), "x") for i in range(9)]
