@@ -5,7 +5,9 @@ mergeable quantile sketches describe how a few ratios are spread over that
 group, and a document is rejected when one of its ratios lies far above its own
 group's usual range.  A fixed cutoff would punish a source for its normal
 style, and a plain percentile would always reject someone, even where all
-documents are clean; these fences reject nobody in a homogeneous group.
+documents are clean; these fences reject nobody in a homogeneous group.  Only a
+group that is junk as a whole needs a rule of its own: no fence lies above a
+ceiling that is the same for all groups.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ SHARES: dict[str, tuple[str, str, float]] = {
     "repeat_share": ("n_repeat_words", "n_words", 0.35),
 }
 
+#: No group's fence is higher.  Code, tables and verse stay below; of the texts
+#: above, every third character is a symbol or most of the text is a repetition.
+CEILINGS = {"symbol_share": 0.30, "dup_line_share": 0.75, "repeat_share": 0.50}
+
 
 def window_hashes(words: str, bits: str) -> Column:
     """Sorted hashes of all windows of three words, each with its position in the
@@ -98,8 +104,8 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", leas
     lies above the median by the tolerance of :data:`SHARES` or by ``spreads``
     times the distance from the lowest tenth to the median, whichever is more:
     bad documents have high shares, so the lower half tells the normal spread
-    even where many documents are bad.  The median is the pair's or the
-    language's, whichever is lower, so a source of junk does not excuse itself.
+    even where many documents are bad.  A source of junk does not excuse itself:
+    the fence is at most the share's value in :data:`CEILINGS`.
     """
     pairs = measured.groupBy(F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
         *[F.kll_sketch_agg_double(share(s)).alias(s) for s in SHARES]
@@ -111,7 +117,7 @@ def fences(measured: DataFrame, lang: str = "lang", source: str = "source", leas
         at = lambda sketch, rank: F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank)))
         used = F.when(F.kll_sketch_get_n_double(name) >= least_docs, F.col(name)).otherwise(F.col(f"{name}_all"))
         spread = F.lit(spreads) * (at(used, 0.5) - at(used, 0.1))
-        return F.least(at(used, 0.5), at(F.col(f"{name}_all"), 0.5)) + F.greatest(F.lit(SHARES[name][2]), spread)
+        return F.least(F.lit(CEILINGS[name]), at(used, 0.5) + F.greatest(F.lit(SHARES[name][2]), spread))
 
     return both.select("lang", "source", *[fence(s).alias(f"{s}_fence") for s in SHARES])
 

@@ -39,3 +39,22 @@ def test_thresholds_follow_language_and_source(spark):
     assert {i for i, (_, kept) in judged.items() if not kept} == {1000, 1001, 1002, 3000}
     assert {i for i, (failed, _) in judged.items() if failed} == {1001, 1002, 3000}
     assert quality.apply_quality_rules(docs.limit(0)).count() == 0
+
+
+def with_symbols(rng: random.Random, share: float) -> str:
+    """80 words of six characters, about ``share`` of them symbols."""
+    marks = ["#"] * round(480 * share)
+    characters = marks + rng.choices("abcdefghij", k=480 - len(marks))
+    rng.shuffle(characters)
+    return " ".join("".join(characters[i : i + 6]) for i in range(0, 480, 6))
+
+
+def test_a_source_is_compared_with_itself_unless_it_is_junk(spark):
+    rng = random.Random(8)
+    rows = [(i, with_symbols(rng, 0), "en", "web") for i in range(400)]
+    rows += [(1000 + i, with_symbols(rng, rng.uniform(0.09, 0.11)), "en", "code") for i in range(120)]
+    rows += [(2000 + i, with_symbols(rng, 0.4), "en", "junk") for i in range(120)]
+    rows += [(3000, with_symbols(rng, 0.1), "en", "web"), (3001, with_symbols(rng, 0.25), "en", "code")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.apply_quality_rules(docs).where("kept").collect()}
+    assert kept == set(range(400)) | set(range(1000, 1120))
