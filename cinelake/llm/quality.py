@@ -23,7 +23,7 @@ SYMBOLS = "[#*$%&|<>]"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 #: Share that is compared with its group -> numerator, denominator, and how far
-#: above the median every group tolerates it.
+#: above its usual value every group tolerates it.
 SHARES: dict[str, tuple[str, str, float]] = {
     "symbol_share": ("n_symbols", "word_chars", 0.05),
     "dup_line_share": ("n_dup_lines", "n_lines", 0.50),
@@ -32,7 +32,7 @@ SHARES: dict[str, tuple[str, str, float]] = {
 
 #: No group's fence is higher.  Code, tables and verse stay below; of the texts
 #: above, every third character is a symbol or most of the text is a repetition.
-CEILINGS = {"symbol_share": 0.30, "dup_line_share": 0.75, "repeat_share": 0.50}
+CEILINGS = {"symbol_share": 0.30, "dup_line_share": 0.60, "repeat_share": 0.50}
 
 
 def window_hashes(words: str, bits: str) -> Column:
@@ -95,29 +95,44 @@ def share(name: str) -> Column:
     return F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
 
 
-def fences(measured: DataFrame, lang: str = "lang", source: str = "source", least_docs: int = 100, spreads: float = 4.0) -> DataFrame:
+def fences(
+    measured: DataFrame, lang: str = "lang", source: str = "source", least_docs: int = 100, spreads: float = 4.0, least_common: float = 0.02
+) -> DataFrame:
     """The largest tolerated value of each share per language and source:
     ``lang, source`` and ``<share>_fence``, one row per pair, NULLs included.
 
-    One sketch per pair and share is merged into one per language.  A pair with
-    fewer than ``least_docs`` documents uses its language's sketch.  The fence
-    lies above the median by the tolerance of :data:`SHARES` or by ``spreads``
-    times the distance from the lowest tenth to the median, whichever is more:
-    bad documents have high shares, so the lower half tells the normal spread
-    even where many documents are bad.  A source of junk does not excuse itself:
-    the fence is at most the share's value in :data:`CEILINGS`.
+    Two sketches per pair and share, of all values and of those above 0, are merged
+    into two per language.  A pair with fewer than ``least_docs`` documents uses
+    its language's sketches.
+
+    Most documents have no symbols or repetitions at all, so quantiles of all
+    values are often 0.  What is usual is therefore the median or, if higher, the
+    lower quartile of the values above 0, provided that at least ``least_common``
+    of the documents have one: then tables among prose are a style of the source.
+    The fence lies above the usual value by the tolerance of :data:`SHARES` or by
+    ``spreads`` times the distance from the lowest tenth of the values above 0,
+    whichever is more: bad documents have high shares, so the lower values tell
+    the normal spread even where many documents are bad.  A source of junk does
+    not excuse itself: the fence is at most the share's value in :data:`CEILINGS`.
     """
+    above = {f"{s}_above": F.when(share(s) > 0, share(s)) for s in SHARES}
+    values = {s: share(s) for s in SHARES} | above
     pairs = measured.groupBy(F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
-        *[F.kll_sketch_agg_double(share(s)).alias(s) for s in SHARES]
+        *[F.kll_sketch_agg_double(value).alias(name) for name, value in values.items()]
     )
-    languages = pairs.groupBy("lang").agg(*[F.kll_merge_agg_double(s).alias(f"{s}_all") for s in SHARES])
+    languages = pairs.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(f"{name}_all") for name in values])
     both = pairs.alias("p").join(languages.alias("l"), F.col("p.lang").eqNullSafe(F.col("l.lang"))).drop(F.col("l.lang"))
 
     def fence(name: str) -> Column:
-        at = lambda sketch, rank: F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank)))
-        used = F.when(F.kll_sketch_get_n_double(name) >= least_docs, F.col(name)).otherwise(F.col(f"{name}_all"))
-        spread = F.lit(spreads) * (at(used, 0.5) - at(used, 0.1))
-        return F.least(F.lit(CEILINGS[name]), at(used, 0.5) + F.greatest(F.lit(SHARES[name][2]), spread))
+        size = F.kll_sketch_get_n_double
+        at = lambda sketch, rank: F.when(size(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(rank)))
+        own = size(name) >= least_docs
+        used = F.when(own, F.col(name)).otherwise(F.col(f"{name}_all"))
+        positive = F.when(own, F.col(f"{name}_above")).otherwise(F.col(f"{name}_above_all"))
+        common = size(positive) >= least_common * size(used)
+        usual = F.greatest(at(used, 0.5), F.when(common, at(positive, 0.25)))
+        spread = F.when(common, spreads * (usual - at(positive, 0.1)))
+        return F.least(F.lit(CEILINGS[name]), usual + F.greatest(F.lit(SHARES[name][2]), spread))
 
     return both.select("lang", "source", *[fence(s).alias(f"{s}_fence") for s in SHARES])
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from cinelake.llm import quality
+from cinelake.workspace import stored
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -58,3 +59,19 @@ def test_a_source_is_compared_with_itself_unless_it_is_junk(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     kept = {r.doc_id for r in quality.apply_quality_rules(docs).where("kept").collect()}
     assert kept == set(range(400)) | set(range(1000, 1120))
+
+
+def test_sources_that_are_mostly_free_of_symbols_and_repeats_get_their_own_fences(spark):
+    rng = random.Random(9)
+    # Made-up sources: every tenth text of the forum is a table and repeats a line.
+    line = "\nas said before\nas said before"
+    rows = [(i, with_symbols(rng, 0), "en", "news") for i in range(200)] + [(500, with_symbols(rng, 0.1), "en", "news")]
+    rows += [(1000 + i, with_symbols(rng, 0 if i % 10 else 0.1) + ("" if i % 10 else line), "en", "forum") for i in range(200)]
+    rows += [(2000 + i, with_symbols(rng, 0.4), "en", "forum") for i in range(9)]
+    docs = stored(quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")), "measured")
+    limits = stored(quality.fences(docs), "limits")
+    found = {r.source: r for r in limits.collect()}
+    for share in quality.SHARES:
+        assert found["forum"][f"{share}_fence"] > found["news"][f"{share}_fence"], share
+    kept = {r.doc_id for r in quality.judge(docs, limits).where("kept").collect()}
+    assert kept == set(range(200)) | set(range(1000, 1200))
