@@ -32,9 +32,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str, least_share: float = 0.4) -> DataFrame:
     """Documents of which one language holds at least ``least_share`` of the words.
 
-    The labeller learns from the documents' own language column.
+    The labeller learns from the documents' own language column.  Where no document
+    has a language there is nothing to learn from, and every one with a letter is kept.
     """
     model = language.learn(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs.select(F.struct("*").alias("doc")), model, "doc.text")
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least_share)).select("doc.*")
 

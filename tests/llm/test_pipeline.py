@@ -27,3 +27,10 @@ def test_stages_take_odd_rows_and_empty_tables(spark):
             assert set(range(40)) <= ids and not {51, 52} & ids, name
         if name == "near duplicates":
             assert {0, 1} <= ids and 50 not in ids
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    texts = ["The house by the river.", "été", "12 + 3", "", None]
+    docs = spark.createDataFrame([(i, t, None, "web", 1, "own", None) for i, t in enumerate(texts)], SCHEMA)
+    kept = corpus_pipeline.keep_known_language(spark, docs, "")
+    assert kept.schema == docs.schema and {r.doc_id for r in kept.collect()} == {0, 1}
