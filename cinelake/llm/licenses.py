@@ -20,19 +20,26 @@ from pyspark.sql import types as T
 @dataclass(frozen=True)
 class Notice:
     """``phrase``: lower-case words with one space between; ``errors``: characters
-    that may be missing, added or changed."""
+    that may be missing, added or changed, but not in its beginning ``own``."""
 
     label: str
     phrase: str
     errors: int = 0
+    own: str = ""
 
     @property
     def seeds(self) -> list[tuple[int, str]]:
         """Start and text of the parts, one of which every match contains."""
-        n, parts = len(self.phrase), self.errors + 1
-        cuts = [n * i // parts for i in range(parts + 1)]
+        first, parts = len(self.own), self.errors + 1
+        n = len(self.phrase) - first
+        cuts = [0, *(first + n * i // parts for i in range(1, parts + 1))]
         return [(a, self.phrase[a:b]) for a, b in zip(cuts, cuts[1:])]
 
+    @property
+    def pattern(self) -> regex.Pattern:
+        """Matches the notice between spaces with its errors, as few as possible."""
+        return regex.compile(rf"(?b)(?<= ){self.own}(?:{self.phrase[len(self.own) :]}){{e<={self.errors}}}(?= )")
+
 
 #: Names that count as they are written.
 EXACT = (
@@ -41,7 +48,7 @@ EXACT = (
     Notice("cc-by", "cc by"),
     Notice("mit", "mit license"),
 )
-#: Notices found with errors too.  Short names allow none, since other phrases are too close.
+#: Notices found with errors too.
 FUZZY = (
     Notice("gpl", "gnu general public license", 3),
     Notice("gpl", "gnu public license", 2),
@@ -49,6 +56,7 @@ FUZZY = (
     Notice("agpl", "gnu affero general public license", 3),
     Notice("apache", "licensed under the apache license", 3),
     Notice("apache", "apache licence"),
+    Notice("apache", "apache license", 1),
     Notice("mit", "released under the mit license", 3),
     Notice("mit", "mit licence"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
@@ -59,6 +67,8 @@ FUZZY = (
     Notice("public-domain", "released into the public domain", 3),
     Notice("all-rights-reserved", "all rights reserved", 2),
 )
+#: Other phrases, such as "emit license", are too close to allow errors in the first word.
+SHORT = (Notice("mit", "mit license", 1, own="mit "),)
 
 #: Bytes of words in lower case; every other ASCII character separates words.
 LOWER = bytes(c if c > 127 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
@@ -77,9 +87,9 @@ SPAN = T.StructType(
 class Scanner:
     """Finds notices in texts."""
 
-    def __init__(self, exact: tuple[Notice, ...] = EXACT, fuzzy: tuple[Notice, ...] = FUZZY):
+    def __init__(self, exact: tuple[Notice, ...] = EXACT, fuzzy: tuple[Notice, ...] = FUZZY + SHORT):
         self.exact = [(n, f" {n.phrase} ".encode()) for n in exact]
-        self.fuzzy = [(n, [seed.encode() for _, seed in n.seeds], regex.compile(rf"(?b)(?<= )(?:{n.phrase}){{e<={n.errors}}}(?= )")) for n in fuzzy]
+        self.fuzzy = [(n, [seed.encode() for _, seed in n.seeds], n.pattern) for n in fuzzy]
 
     def scan(self, text: str | None) -> tuple[int, list[dict]]:
         """Number of words, and a span for each place of a notice.

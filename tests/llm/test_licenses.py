@@ -36,6 +36,16 @@ def test_errors_up_to_the_bound_are_found_and_no_more():
     assert spans == []
 
 
+def test_short_names_are_found_with_one_error():
+    labels = lambda text: [(s["label"], s["exact"], s["word"]) for s in licenses.Scanner().scan(text)[1]]
+    # Misspelt on purpose.
+    assert labels("Under Apache Lisense 2.0") == [("apache", False, 1)]
+    assert labels("the Apche License") == [("apache", False, 1)]
+    assert labels("See: MIT Licnse, or MIT xicense.") == [("mit", False, 1), ("mit", False, 4)]
+    assert labels("The MIT License") == [("mit", True, 1)]
+    assert labels("We emit license plates, omit license fees and limit licenses; MIT lisenze") == []
+
+
 def test_rows_keep_their_columns(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "Released under the MIT Licence. " * 2000, 5), (3, "CC BY", 5), (3, "CC BY", 5)]
     got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, spans int")).collect()
