@@ -47,24 +47,19 @@ def hilbert_places(bits: int, dimensions: int) -> tuple[int, ...]:
     return tuple(place(cell) for cell in range(1 << bits * dimensions))
 
 
-def text_order(text: Column) -> Column:
-    """A number that sorts texts by their first six bytes; -1 for NULL."""
-    first = F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(first, 16, 10).cast("double"), F.lit(-1.0))
-
-
 def curve_index(docs: DataFrame, dimensions: list[Column], bits: int = 4) -> Column:
     """Place of a row on the curve through ``dimensions`` (numbers).
 
     The cuts between bins are approximate quantiles over all rows: a fixed, small
-    number of values, whatever the table's size.
+    number of values, whatever the table's size.  A value that holds several cuts
+    moves the next one up by as many bins, so few values spread over all bins too.
     """
     bins = 1 << bits
     at = [i / bins for i in range(1, bins)]
     cuts = docs.agg(*[F.percentile_approx(d, at, 1000) for d in dimensions]).first()
     cell = F.lit(0)
     for dimension, values in zip(dimensions, cuts):
-        place = sum(((dimension > F.lit(v)).cast("int") for v in sorted(set(values or []))), F.lit(0))
+        place = sum(((dimension > F.lit(v)).cast("int") for v in values or []), F.lit(0))
         cell = cell * bins + place
     places = F.expr(f"array({','.join(map(str, hilbert_places(bits, len(dimensions))))})")
     return F.get(places, cell)
@@ -85,6 +80,15 @@ def numbered(rows: DataFrame, order: list[str]) -> DataFrame:
     return ranged.withColumn("_part", part).join(offsets, "_part").withColumn("_rank", F.col("_offset") + F.col("_at").bitwiseAND(LOW_33)).drop("_part", "_at", "_offset")
 
 
+def with_number(docs: DataFrame, column: str, number: str) -> DataFrame:
+    """Add ``number``: the place of a row's ``column`` among its distinct values in
+    order, from 0, NULL first.  The values' table is written, so that Spark knows
+    its size and broadcasts it only if it is small."""
+    values = numbered(docs.select(F.col(column).alias("_value")).distinct(), ["_value"])
+    values = stored(values.withColumnRenamed("_rank", number), "distinct-values")
+    return docs.join(values, F.col(column).eqNullSafe(F.col("_value")), "left").drop("_value")
+
+
 def shard(docs: DataFrame, shards: int = 8, text: str = "text", lang: str = "lang", source: str = "source", key: str = "doc_id", carry_text: bool = True) -> DataFrame:
     """``docs`` with ``size`` (bytes of the text plus 1), ``text_crc32``, ``shard``
     (0 to ``shards`` - 1) and ``slot`` (0, 1, ... in the shard).
@@ -101,11 +105,13 @@ def shard(docs: DataFrame, shards: int = 8, text: str = "text", lang: str = "lan
         }
     )
     docs = stored(docs if carry_text else docs.drop(text), "document-metadata")
-    place = curve_index(docs, [text_order(F.col(source)), text_order(F.col(lang)), F.col("size").cast("double")])
+    total = docs.count()
+    # The cuts between bins are taken over all rows, which weights each value by its rows.
+    docs = with_number(with_number(docs, source, "_source"), lang, "_lang")
+    place = curve_index(docs, [F.col(c).cast("double") for c in ("_source", "_lang", "size")])
     # The row number spreads rows that are equal in everything else over ranges.
     rows = docs.withColumns({"_place": place, "_row": F.monotonically_increasing_id()})
-    ranked = numbered(rows, ["_place", source, lang, "size", "text_crc32", key, "_row"]).drop("_place", "_row")
-    total = docs.count()
+    ranked = numbered(rows, ["_place", source, lang, "size", "text_crc32", key, "_row"]).drop("_place", "_row", "_source", "_lang")
     number = F.expr(f"_rank * {shards} div {max(total, 1)}")
     first = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return ranked.withColumn("shard", number.cast("int")).withColumn("slot", F.col("_rank") - first).drop("_rank")

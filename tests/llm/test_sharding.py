@@ -34,6 +34,13 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert sharding.shard(docs.limit(3)).count() == 3
 
 
+def test_sources_with_a_common_beginning_are_told_apart(spark):
+    rows = [(i, "x" * (i * 7919 % 1000), "en", f"common_crawl_{2019 + i % 4}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    # Cut by size alone, every one of the 8 shards would hold all 4 sources.
+    assert sharding.shard(docs).select("shard", "source").distinct().count() <= 20
+
+
 def test_shards_cover_few_sources_and_languages(spark, sf001, tmp_path):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     sharding.write_shards(sharding.shard(docs), str(tmp_path / "shards"))
