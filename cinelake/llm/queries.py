@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, html, language, licenses, mixing, nearest, quality, sharding, simhash, toxicity
+from cinelake.llm import bpe, html, jaccard, language, licenses, mixing, nearest, quality, sharding, simhash, toxicity
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -95,3 +95,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page and its length."""
     found = html.main_text(raw_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_by_similar_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of word 3-grams of every document and the smallest ``doc_id`` it is linked
+    with over sets of 3-grams that agree by nine tenths."""
+    return jaccard.similar_documents(raw_table(spark, tables_dir, "documents").select("doc_id", "text"))
