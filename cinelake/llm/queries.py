@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import bpe, html, jaccard, language, licenses, mixing, nearest, quality, sharding, simhash, toxicity
+from cinelake.llm import bpe, html, jaccard, language, licenses, mixing, nearest, quality, sharding, simhash, toxicity, whitening
 from cinelake.sources.tables import raw_table
 from cinelake.workspace import stored
 
@@ -101,3 +101,9 @@ def documents_by_similar_ngrams(spark: SparkSession, tables_dir: str) -> DataFra
     """Number of word 3-grams of every document and the smallest ``doc_id`` it is linked
     with over sets of 3-grams that agree by nine tenths."""
     return jaccard.similar_documents(raw_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the eight leading components, whitened."""
+    vectors = whitening.whole_vectors(raw_table(spark, tables_dir, "embeddings"))
+    return whitening.whitened(vectors, whitening.leading_components(vectors))
