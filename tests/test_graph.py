@@ -24,6 +24,13 @@ def test_every_hop_of_a_chain_is_counted(spark):
 
 def test_components_ignore_direction_repeats_and_loops(spark):
     links = spark.createDataFrame([(1, 2), (2, 1), (3, 2), (5, 5), (7, 6), (None, 1)], "a long, b long")
-    got = {r.node: r.component for r in connected_components(links).collect()}
-    assert set(got) == {1, 2, 3, 6, 7} and got[1] == got[2] == got[3] != got[6] == got[7]
+    for few in (0, 10_000):
+        got = {r.node: r.component for r in connected_components(links, few=few).collect()}
+        assert set(got) == {1, 2, 3, 6, 7} and got[1] == got[2] == got[3] != got[6] == got[7]
     assert connected_components(links.limit(0)).count() == 0
+
+
+def test_contraction_follows_a_long_chain(spark):
+    links = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    got = {r.node: r.component for r in connected_components(links, few=20).collect()}
+    assert set(got) == set(range(301)) and len(set(got.values())) == 1
