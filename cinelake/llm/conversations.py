@@ -151,8 +151,9 @@ def judged(turns: DataFrame) -> DataFrame:
     """``turns`` without texts: the letter of each row that :func:`search` reads, and the
     letter of its fault (blank, duplicate, truncated or none)."""
     end = F.right(F.rtrim("text", F.lit(WHITE)), F.lit(1))
+    turns = turns.select("conv_id", "turn", "role", "digest_a", "digest_b", end.alias("end"))  # texts are not shuffled
     same = Window.partitionBy("conv_id", "role", "digest_a", "digest_b").orderBy("turn")
-    fault = F.when(end == "", "b").when(F.row_number().over(same) > 1, "d").when(~end.isin(*".!?"), "t").otherwise("-")
+    fault = F.when(F.col("end") == "", "b").when(F.row_number().over(same) > 1, "d").when(~F.col("end").isin(*".!?"), "t").otherwise("-")
     initial = F.left("role", F.lit(1))
     letter = F.when(initial.isin(*"sua"), initial).otherwise("o")
     return turns.select("conv_id", "turn", "role", "digest_a", "digest_b", letter.alias("letter"), fault.alias("fault"))
