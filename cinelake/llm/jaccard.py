@@ -83,13 +83,13 @@ def fragment_keys(grams: np.ndarray, percent: int, classes: tuple[np.ndarray, np
             continue  # only equal sets reach the similarity
         spare = int(differences[c] + 1) // 16
         fragments = int(differences[c]) + 1 + spare
+        edges = (np.arange(fragments + 1, dtype=U) << U(32)) // U(fragments)
         for cut in range(CUTS):
-            order = scramble(grams + U(cut))
-            at = ((order >> U(32)) * U(fragments) >> U(32)).astype(np.int64)
-            sizes = np.bincount(at, minlength=fragments)
-            sums = np.zeros(fragments, U)
-            np.add.at(sums, at, scramble(order))
-            full = np.flatnonzero(sizes >= (THIN if cut < CUTS - 1 else 0))
+            order = np.sort(scramble(grams + U(cut))) if cut else grams
+            starts = np.searchsorted(order >> U(32), edges)
+            total = np.append(U(0), np.cumsum(scramble(order)))
+            sums = total[starts[1:]] - total[starts[:-1]]
+            full = np.flatnonzero(np.diff(starts) >= (THIN if cut < CUTS - 1 else 0))
             keys.append(scramble(scramble(sums[full] + U(c)) + full.astype(U) * U(CUTS) + U(cut)))
             if fragments - len(full) <= spare:
                 break
@@ -130,7 +130,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     """
     keyed = sets.select("doc_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    links = keyed.join(shared.select("key", "low"), "key").where("doc_id > low").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
+    links = keyed.join(shared.select("key", "low").hint("shuffle_hash"), "key").where("doc_id > low").select(F.col("low").alias("a"), F.col("doc_id").alias("b"))
     return connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("group"))
 
 
