@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.batches import small
 from cinelake.operators.components import connected_components
+from cinelake.operators.membership import possible_members
 from cinelake.workspace import stored
 
 U = np.uint64
@@ -162,7 +163,8 @@ def overlap_cells(docs: DataFrame, members: DataFrame, n: int, block_rows: int)
             names = ["doc_id", "group", "blocks", "fragment", "row", "n", "grams"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names=names)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(dealt, "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = possible_members(texts, members, ["doc_id"]).where("possible").drop("possible").join(dealt, "doc_id")
     segments = texts.mapInArrow(run, "doc_id long, group long, blocks int, fragment int, row long, n long, grams array<long>")
     own = F.pmod(F.col("row"), F.col("blocks")).cast("int")
     spread = segments.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})

@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 
 from cinelake.llm.batches import small
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as ½, ² or Ⅷ, which the class ``\w`` holds though they are no letters.
+NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNKNOWN = "und"
 
 
@@ -216,7 +218,7 @@ def train(passages: list[tuple[str, list[str]]], rows: int = 1 << 16, steps: int
 class Labeller:
     """Applies a model to texts; keeps the scores of words met before."""
 
-    def __init__(self, model: Model, keep: int = 300_000):
+    def __init__(self, model: Model, keep: int = 50_000):
         self.model, self.keep = model, keep
         self.features = Features(len(model.weights), model.lexicon)
         self._forget()
@@ -229,7 +231,7 @@ class Labeller:
 
         self.numbers, self.scores = Numbers(), np.empty((0, len(self.model.languages)), np.float32)
 
-    def shares(self, texts: list[str | None], at_once: int = 500_000) -> np.ndarray:
+    def shares(self, texts: list[str | None], at_once: int = 100_000) -> np.ndarray:
         """Share of each language in each text's words; zeros for a text without letters."""
         out, waiting, total = np.zeros((len(texts), len(self.model.languages))), [], 0
         for i, text in enumerate(texts):

@@ -177,3 +177,24 @@ def mix(docs: DataFrame, source: str = "source", text: str = "text", key: str =
 def taken(mixed: DataFrame) -> DataFrame:
     """The rows of a mix, each as often as it is taken."""
     return mixed.where(F.col("copies") > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_copy")
+
+
+def mixed_rows(docs: DataFrame, source: str = "source", text: str = "text", key: str = "doc_id", **targets) -> DataFrame:
+    """``docs``, each row as often as the mix takes it.
+
+    Only hashes of the rows and their sizes are rounded, and then joined to the rows,
+    so no text leaves the JVM.  Rows that are equal in every column are interchangeable.
+    """
+    ids = ["_row_a", "_row_b"]
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    row = F.struct(*columns, *[c.isNull() for c in columns])  # a hash passes over NULL
+    keyed = docs.withColumns({"_row_a": F.xxhash64(row), "_row_b": F.xxhash64(F.lit(1), row)})
+    short = keyed.select(*ids, F.col(source).alias("source"), F.col(key).alias("doc_id"), F.col(text).alias("text"))
+    mixed = mix(short, carry_text=False, **targets)
+    copies = mixed.groupBy(*ids).agg(F.sum("copies").cast("int").alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 0")
+    copies = stored(copies, "row-copies")
+    found = keyed.join(copies.where("_rows = 1"), ids)
+    several = copies.where("_rows > 1")
+    if not several.isEmpty():
+        found = found.unionByName(keyed.join(several, ids).dropDuplicates(ids))
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop(*ids, "_copies", "_rows", "_copy")

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from cinelake.llm.batches import small
 from cinelake.operators.components import connected_components
+from cinelake.operators.membership import possible_members
 from cinelake.workspace import stored
 
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -238,5 +239,7 @@ def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     rows = grouped.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).join(stays, key, "left")
     # Neither the rows that leave nor those that stay but stand there several times.
     apart = stored(rows.where("stays is null or n > 1").select(*key, F.col("stays").isNotNull().alias("repeated")), "near-copies")
-    repeated = keyed.join(apart.where("repeated"), key, "left_semi").dropDuplicates(key)
-    return keyed.join(apart, key, "left_anti").unionByName(repeated).drop(*key)
+    marked = possible_members(keyed, apart, key, "_possible")
+    near, clear = marked.where("_possible"), marked.where("not _possible")  # texts that need no comparison are not shuffled
+    repeated = near.join(apart.where("repeated"), key, "left_semi").dropDuplicates(key)
+    return clear.unionByName(near.join(apart, key, "left_anti")).unionByName(repeated).drop(*key, "_possible")

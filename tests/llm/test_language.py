@@ -52,3 +52,9 @@ def test_odd_rows(spark):
     assert got[3].score == got[5].score == 0
     assert language.learn(docs.limit(0)) is None
     assert {r.lang_pred for r in language.identify(docs, None).collect()} == {"und"}
+
+
+def test_numerals_are_no_letters():
+    from cinelake.llm.language import WORD
+
+    assert not WORD.search("½ ² ③ Ⅷ 12 _") and WORD.findall("été x² 一") == ["été", "x", "一"]

@@ -1,7 +1,7 @@
 """Targets against a plain loop; rounding against its guarantees."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -69,3 +69,14 @@ def test_rows_taken_and_empty_tables(docs):
     mixed = mixing.mix(docs)
     assert mixing.taken(mixed).count() == mixed.agg(mixing.F.sum("copies")).first()[0]
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_rows_are_taken_as_often_as_the_mix_says(spark):
+    rows = [(i, f"{'w ' * (i % 9)}", "ab"[i % 2], i) for i in range(60)] + [(5, "same row", None, 1)] * 7 + [(None, None, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
+    got = Counter(map(tuple, mixing.mixed_rows(docs).collect()))
+    short = mixing.mix(docs.drop("copies"), carry_text=True)
+    words = {s: sum(len((r[1] or "").split()) * n for r, n in got.items() if r[2] == s) for s in ("a", "b", None)}
+    targets = {r.source: r.target for r in short.select("source", "target").distinct().collect()}
+    assert set(got) <= set(rows) and all(abs(words[s] - targets[s]) <= 8 for s in words)
+    assert all(n <= 2 * rows.count(r) for r, n in got.items())
