@@ -42,12 +42,12 @@ from cinelake.schemas import (
     SERIES_FIELDS,
 )
 from cinelake.sinks import (
-    json_envelope_sink,
     parquet_sink_overwrite,
     parquet_sink_repartition,
     parquet_sink_strict,
     raw_csv_sink,
 )
+from cinelake.sinks.published import publish_batches
 from cinelake.sinks.versioned import is_committed
 from cinelake.sources import csv_scan_text, json_scan_schema, parquet_scan, raw_table
 from cinelake.workspace import scratch, stored
@@ -263,15 +263,15 @@ def genre_keys(lines: DataFrame, genre: str) -> DataFrame:
 
 
 def run_enrichment(
-    keys: DataFrame, documents: DataFrame, folder: str, batch_size: int = 1000
+    keys: DataFrame, documents: DataFrame, root: str, load_date, batch_size: int = 1000
 ) -> tuple[DataFrame, list[str]]:
-    """Batch the keys, look each up once and write one envelope file per batch
-    into ``folder``.  Returns the per-key result with ``body``, and the files
-    written, one per batch: a folder may also hold files of an earlier run."""
+    """Batch the keys, look each up once and publish one envelope file per batch
+    in the dated raw folder, in place of those of earlier runs.  Returns the
+    per-key result with ``body``, and the files written."""
     batched = enrich.assign_batches(keys, "id", batch_size)
     looked = stored(enrich.lookup_enrich(batched, "id", documents), "looked-up-keys")
-    written = json_envelope_sink(enrich.pack_envelopes(looked), folder)
-    return looked, [row.path for row in written.select("path").collect()]
+    batches = enrich.pack_envelopes(looked).withColumn("load_date", F.lit(load_date))
+    return looked, publish_batches(batches, root, [load_date])
 
 
 def enrich_genre_lookup(
@@ -293,7 +293,7 @@ def enrich_genre_lookup(
     root = root or scratch(spark, "enrich_genre_lookup")
     keys = genre_keys(lines_of(credits, d), genre)
     documents = enrich.latest_found_documents(raw_table(spark, tables_dir, "lookup_replies"))
-    looked, _ = run_enrichment(keys, documents, layout.raw_json_dir(root, d), batch_size)
+    looked, _ = run_enrichment(keys, documents, root, d, batch_size)
     return looked.select(
         F.col("id").alias("imdb_id"), "position", "batch_no", "found", F.col("tmdb_id").cast("int").alias("tmdb_id")
     )
@@ -334,7 +334,7 @@ def daily_lake_refresh(
 
     keys = genre_keys(landed, genre)
     documents = enrich.latest_found_documents(raw_table(spark, tables_dir, "lookup_replies"))
-    looked, files = run_enrichment(keys, documents, layout.raw_json_dir(root, d), batch_size)
+    looked, files = run_enrichment(keys, documents, root, d, batch_size)
 
     parquet_sink_overwrite(clean_credit_lines(landed), layout.trusted_csv(root))
     envelopes = json_scan_schema(spark, files, ENVELOPE_SCHEMA) if files else spark.createDataFrame([], ENVELOPE_SCHEMA)

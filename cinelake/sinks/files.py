@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.sinks.versioned import full_path
 from cinelake.sources.files import PIPE
 
 
@@ -77,36 +78,14 @@ def _filesystem(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-def json_envelope_sink(envelopes: DataFrame, folder: str, name_template: str = "tmdb_fmovies_{n}.json") -> DataFrame:
-    """Write one JSON file per envelope row into ``folder``.
+def write_text_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's ``content`` as a file named ``name`` under ``folder``.
 
-    ``envelopes`` has ``batch_no`` and ``text`` (the whole file content).  Each
-    task writes its own batches straight to the target folder, named from the
-    batch number, so a retried task rewrites the same files with the same
-    content.  Returns one row per written file (``batch_no, path, bytes``); the
-    write happens when that frame is evaluated.
+    Each task writes its own rows, and a retried one writes the same files again.
+    Returns ``name, path``; the files are written when that frame is evaluated.
     """
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(folder)
-        filesystem.create_dir(base, recursive=True)
-        for pdf in batches:
-            paths, sizes = [], []
-            for n, text in zip(pdf["batch_no"], pdf["text"]):
-                data = text.encode("utf-8")
-                target = f"{base}/{name_template.format(n=int(n))}"
-                with filesystem.open_output_stream(target) as out:
-                    out.write(data)
-                paths.append(f"{folder.rstrip('/')}/{name_template.format(n=int(n))}")
-                sizes.append(len(data))
-            yield pd.DataFrame({"batch_no": pdf["batch_no"].astype("int32"), "path": paths, "bytes": sizes})
-
-    return envelopes.select("batch_no", "text").mapInPandas(write, "batch_no int, path string, bytes bigint")
-
-
-def write_text_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``content`` as a file named ``name`` under ``folder``
-    (used to copy quarantined raw files aside).  Returns ``name, path``."""
+    folder = full_path(files.sparkSession, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = _filesystem(folder)
@@ -119,7 +98,7 @@ def write_text_files(files: DataFrame, folder: str) -> DataFrame:
                 filesystem.create_dir(parent, recursive=True)
                 with filesystem.open_output_stream(target) as out:
                     out.write((content or "").encode("utf-8"))
-                out_paths.append(target)
+                out_paths.append(f"{folder.rstrip('/')}/{name}")
             yield pd.DataFrame({"name": pdf["name"], "path": out_paths})
 
     return files.select("name", F.coalesce("content", F.lit("")).alias("content")).mapInPandas(

@@ -44,6 +44,24 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
+    """Path and size of every file below ``folder``, empty files included."""
+    fs, p = _jvm_fs(spark, folder)
+    found = []
+    if fs.exists(p):
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().toString(), status.getLen()))
+    return found
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, so that executors and Spark mean the same place by it."""
+    fs, p = _jvm_fs(spark, path)
+    return p.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, p = _jvm_fs(spark, path)

@@ -42,16 +42,17 @@ def csv_scan_inferred(spark: SparkSession, path: str, sep: str = PIPE) -> DataFr
     return spark.read.options(**_csv_options(sep)).option("inferSchema", "true").csv(path)
 
 
-def csv_scan_text(spark: SparkSession, path: str, sep: str = PIPE) -> DataFrame:
+def csv_scan_text(spark: SparkSession, path: str, sep: str = PIPE, with_path: bool = False) -> DataFrame:
     """Delimited text with a header, every column read as text.
 
     Values come back as :func:`cinelake.sinks.raw_csv_sink` got them: line breaks
     inside quotes belong to the value, an empty field is NULL, and a quoted empty
     one is empty text.  Spark reads files with such line breaks whole, so the
-    sink bounds their length.
+    sink bounds their length.  ``with_path`` adds the ``file_path`` of each line.
     """
     rows = spark.read.options(**_csv_options(sep)).option("multiLine", "true").option("emptyValue", QUOTED_EMPTY).csv(path)
-    return rows.select(*[F.when(F.col(f"`{c}`") == QUOTED_EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in rows.columns])
+    values = [F.when(F.col(f"`{c}`") == QUOTED_EMPTY, "").otherwise(F.col(f"`{c}`")).alias(c) for c in rows.columns]
+    return rows.select(*values, *[F.col("_metadata.file_path").alias("file_path")] * with_path)
 
 
 def csv_scan_schema(spark: SparkSession, path: str, schema: T.StructType, sep: str = PIPE) -> DataFrame:

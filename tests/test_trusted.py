@@ -99,7 +99,7 @@ def test_enrichment_batches_and_envelopes(spark, sf001, tmp_path):
     ok = ok[ok.body.map(lambda b: _is_object(b))]
     found = set(ok.imdb_id)
     assert [r.found for r in got] == [k in found for k in keys]
-    files = sorted(glob.glob(layout.raw_json_dir(root, DAY) + "/tmdb_fmovies_*.json"))
+    files = sorted(glob.glob(layout.raw_json_dir(root, DAY) + "/*/tmdb_fmovies_*.json"))
     assert len(files) == (len(keys) + 4) // 5
     docs = [d for f in files for d in json.loads(open(f, encoding="utf-8").read())["movies"]]
     assert len(docs) == sum(r.found for r in got)
