@@ -104,3 +104,18 @@ def processed_wide(root: str) -> str:
 
 def processed_wide_dated(root: str, load_date) -> str:
     return dated(f"{root}/Processed-Trusted/Parquet/Movies/daily", load_date)
+
+
+def title_catalog(root: str) -> str:
+    """One JSON document per title."""
+    return f"{root}/Published/JSON/Titles"
+
+
+def packed_json_root(root: str) -> str:
+    """Movie documents packed into few JSON-lines files per load date."""
+    return f"{root}/Raw/Local/JSONLines/Movies"
+
+
+def typed_lines(root: str, dataset: str) -> str:
+    """Lines of all load dates with the types that fit them."""
+    return f"{root}/Trusted/Parquet/{ENTITY_FOLDERS[dataset]}/Typed"

@@ -135,3 +135,24 @@ def lookup_service(
             yield pd.DataFrame({key: pdf[key], "status": statuses, "attempts": attempts, "body": bodies})
 
     return keys.select(key).mapInPandas(run, f"{key} string, status int, attempts int, body string")
+
+
+def dated_batches(documents: DataFrame, size: int) -> DataFrame:
+    """``load_date, imdb_id, body`` with their ``place`` in a file and the file's ``batch_no``.
+
+    Keys are numbered in text order within each load date, ``size`` per file.
+    """
+    keys = documents.select(F.struct("load_date", "imdb_id").alias("key"))
+    placed = assign_positions(keys, "key").select("key.*", "position")
+    first = placed.groupBy("load_date").agg(F.min("position").alias("first"))
+    within = F.col("position") - F.col("first")
+    numbered = placed.join(first, "load_date").select(
+        "load_date", "imdb_id", (F.floor(within / size) + 1).cast("int").alias("batch_no"), (within % size).cast("int").alias("place")
+    )
+    return numbered.join(documents, ["load_date", "imdb_id"])
+
+
+def pack_dated(batched: DataFrame) -> DataFrame:
+    """``load_date, batch_no, text`` of the batches of :func:`dated_batches`."""
+    packed = pack_envelopes(batched.withColumn("batch", F.struct("load_date", "batch_no")), "batch", "place")
+    return packed.select("batch_no.*", "text")
