@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -22,7 +22,13 @@ from pyspark.sql import types as T
 
 from cinelake.workspace import stored
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: As in browsers, a quote opens a value only behind "=", and anything else up to ">" belongs
+#: to the tag.  A value whose quote is never closed does not swallow the page.
+TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+(?=>)|[^>]*)>""", re.S
+)
+#: What a tag may begin with; any other "<" is text.
+TAG_START = re.compile(r"<[/!?a-zA-Z]")
 #: Name and value; values are consumed, so that no word in them counts as a name.
 ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -31,8 +37,8 @@ NAME_PARTS = re.compile(r"[a-z]+|\d+")
 CONTAINERS = frozenset("body main article section div table center td".split())
 #: Elements whose content is not text of the page.
 RAW = frozenset("script style title textarea template noscript svg math iframe object canvas audio video".split())
-#: Containers nested deeper than this count as part of the one they are in.
-DEEPEST = 100
+#: Containers nested deeper than this count as part of the one they are in, as in browsers.
+DEEPEST = 512
 #: Elements that hold no article text.
 ASIDE = frozenset("nav footer aside menu dialog button select fieldset".split())
 #: Tags that neither begin nor end a block.
@@ -124,7 +130,7 @@ def aside_mark(tag: str, attributes: dict[str, str], inside: Element) -> float:
 def step(tag: str, attributes: dict[str, str]) -> str:
     """Tag and classes of a container, without what changes from page to page."""
     names = sorted({re.sub(r"\d+", "#", name) for name in attributes.get("class", "").lower().split()})
-    return ".".join([tag, *names[:3]])
+    return ".".join([tag, *names])
 
 
 def parse(source: str) -> list[Element]:
@@ -137,6 +143,8 @@ def parse(source: str) -> list[Element]:
     containers, at, pieces, link, count = [root], root, [], 0, 0
     opened = Counter()  # tags of the open elements from ``at`` up
     linked, last, skip_to = 0, 0, 0
+    unclosed: set[str] = set()  # tags of which no closing one follows
+    paths: dict[str, str] = {}  # equal paths are kept once
 
     def flush() -> None:
         nonlocal pieces, linked, count
@@ -150,7 +158,7 @@ def parse(source: str) -> list[Element]:
                 count += 1
         linked = 0
 
-    for found in TAG.finditer(source):
+    for found in TAG.finditer(source, 0, source.rfind(">") + 1):
         if found.start() < skip_to:
             continue
         if not at.skipped and found.start() > last:
@@ -165,12 +173,14 @@ def parse(source: str) -> list[Element]:
         if tag == "a":
             link = 0 if closing else 1
         if tag in RAW and not closing:
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, last)
+            end = None if tag in unclosed else re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, last)
             if end:
                 last = skip_to = end.end()
             elif tag in ("script", "style"):
                 last = len(source)
                 break
+            else:
+                unclosed.add(tag)
             continue
         if tag == "br":
             pieces.append(" ")
@@ -200,13 +210,15 @@ def parse(source: str) -> list[Element]:
         elif tag in CONTAINERS and at.depth == DEEPEST:
             at = Element(tag, at, at.path, False, at.home or at, at.depth)
         elif tag in CONTAINERS or mark and at.depth < DEEPEST:
-            at = Element(tag, at, f"{at.path}/{step(tag, attributes)}", depth=at.depth + 1, mark=mark)
+            path = f"{at.path}/{step(tag, attributes)}"
+            at = Element(tag, at, paths.setdefault(path, path), depth=at.depth + 1, mark=mark)
             containers.append(at)
         else:
             continue
         opened[tag] += 1
     if not at.skipped:
-        pieces.append(source[last:].partition("<")[0])
+        tail = TAG_START.search(source, last)
+        pieces.append(source[last : tail.start() if tail else len(source)])
     flush()
     weigh(containers)
     return containers
@@ -250,19 +262,26 @@ def best_path(containers: list[Element]) -> tuple[str, int]:
     return best.path, best.total
 
 
-def text_at(containers: list[Element], paths: list[str]) -> str:
-    """Blocks, in page order, inside the first of ``paths`` that holds text; those
-    of the page's own best container if none does.
+def text_at(containers: list[Element], votes: Mapping[str, int] | Iterable[str]) -> str:
+    """Blocks, in page order, inside the path that holds most text, weighed by the square
+    of its votes; those of the page's own best container if no path holds any.
+
+    The square lets a path that nearly all pages agree on keep a short article beside a
+    long box, while a path with half as many votes still wins with a long one.  Paths
+    without votes count alike.
 
     Marked elements inside the path are left out; one around it is not, since the
     host's pages agreed that the text is there.
     """
     within = lambda path, outer: path == outer or path.startswith(outer + "/")
-    for path in [*paths, best_path(containers)[0]]:
-        blocks = [b for c in containers if within(c.path, path) and (not c.aside or within(path, c.aside)) for b in c.blocks]
-        if blocks:
-            return "\n".join(text for _, text in sorted(blocks))
-    return ""
+
+    def blocks_in(path: str) -> list[tuple[int, str]]:
+        return [b for c in containers if within(c.path, path) and (not c.aside or within(path, c.aside)) for b in c.blocks]
+
+    votes = votes if isinstance(votes, Mapping) else dict.fromkeys(votes, 1)
+    found = [(n * n * sum(len(text) for _, text in blocks), blocks) for path, n in votes.items() if (blocks := blocks_in(path))]
+    blocks = max(found, key=lambda f: f[0])[1] if found else blocks_in(best_path(containers)[0])
+    return "\n".join(text for _, text in sorted(blocks))
 
 
 def host_of(url: Column) -> Column:
@@ -271,8 +290,9 @@ def host_of(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame, source: str, least_share: float = 0.1) -> DataFrame:
-    """``host, paths``: the paths with at least ``least_share`` of the host's votes,
-    the most voted first (ties by name).  At most ``1 / least_share`` per host."""
+    """``host, paths``: the paths with at least ``least_share`` of the host's votes and
+    their number ``n``, the most voted first (ties by name).  At most ``1 / least_share``
+    per host."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,7 +305,7 @@ def host_paths(pages: DataFrame, source: str, least_share: float = 0.1) -> DataF
     total = counted.groupBy("host").agg(F.sum("n").alias("total"))
     agreed = counted.join(total, "host").where(F.col("n") >= least_share * F.col("total"))
     ranked = agreed.groupBy("host").agg(F.sort_array(F.collect_list(F.struct((-F.col("n")).alias("n"), "path"))).alias("paths"))
-    return ranked.select("host", F.col("paths.path").alias("paths"))
+    return ranked.select("host", F.transform("paths", lambda p: F.struct(p["path"].alias("path"), (-p["n"]).alias("n"))).alias("paths"))
 
 
 def main_text(pages: DataFrame, url: str = "url", source: str = "html") -> DataFrame:
@@ -298,7 +318,8 @@ def main_text(pages: DataFrame, url: str = "url", source: str = "html") -> DataF
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [text_at(parse(s.as_py() or ""), p.as_py() or []) for s, p in zip(batch.column(source), batch.column("paths"))]
+            votes = [{p["path"]: p["n"] for p in paths or []} for paths in batch.column("paths").to_pylist()]
+            texts = [text_at(parse(s.as_py() or ""), v) for s, v in zip(batch.column(source), votes)]
             names = [f.name for f in kept]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(texts, pa.string())], names=[*names, "text"])
 

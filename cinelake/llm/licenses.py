@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 @dataclass(frozen=True)
 class Notice:
     """``phrase``: lower-case words with one space between; ``errors``: characters
-    that may be missing, added or changed, but not in its beginning ``own``."""
+    that may be missing, added or changed, but not in ``own``, the part that tells this
+    licence from others."""
 
     label: str
     phrase: str
@@ -30,15 +31,18 @@ class Notice:
     @property
     def seeds(self) -> list[tuple[int, str]]:
         """Start and text of the parts, one of which every match contains."""
-        first, parts = len(self.own), self.errors + 1
+        first, parts = len(self.own) if self.phrase.startswith(self.own) else 0, self.errors + 1
         n = len(self.phrase) - first
         cuts = [0, *(first + n * i // parts for i in range(1, parts + 1))]
         return [(a, self.phrase[a:b]) for a, b in zip(cuts, cuts[1:])]
 
     @property
     def pattern(self) -> regex.Pattern:
-        """Matches the notice between spaces with its errors, as few as possible."""
-        return regex.compile(rf"(?b)(?<= ){self.own}(?:{self.phrase[len(self.own) :]}){{e<={self.errors}}}(?= )")
+        """Matches the notice between spaces with at most its errors on either side of
+        ``own``, as few as possible."""
+        before, own, after = self.phrase.partition(self.own) if self.own else ("", "", self.phrase)
+        fuzzy = lambda part: rf"(?:{part}){{e<={self.errors}}}" if part else ""
+        return regex.compile(rf"(?b)(?<= ){fuzzy(before)}{own}{fuzzy(after)}(?= )")
 
 
 #: Names that count as they are written.
@@ -48,27 +52,29 @@ EXACT = (
     Notice("cc-by", "cc by"),
     Notice("mit", "mit license"),
 )
-#: Notices found with errors too.
+#: Notices found with errors anywhere: no other licence has a phrase like them.
 FUZZY = (
-    Notice("gpl", "gnu general public license", 3),
-    Notice("gpl", "gnu public license", 2),
-    Notice("lgpl", "gnu lesser general public license", 3),
-    Notice("agpl", "gnu affero general public license", 3),
-    Notice("apache", "licensed under the apache license", 3),
     Notice("apache", "apache licence"),
     Notice("apache", "apache license", 1),
-    Notice("mit", "released under the mit license", 3),
     Notice("mit", "mit licence"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 6),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose", 6),
-    Notice("mpl", "mozilla public license", 2),
     Notice("cc-by", "creative commons attribution", 2),
     Notice("public-domain", "released into the public domain", 3),
     Notice("all-rights-reserved", "all rights reserved", 2),
 )
-#: Other phrases, such as "emit license", are too close to allow errors in the first word.
-SHORT = (Notice("mit", "mit license", 1, own="mit "),)
+#: Notices that only a name tells from those of other licences, so it allows no error.
+SHORT = (
+    Notice("gpl", "gnu general public license", 3, own="gnu "),
+    Notice("gpl", "gnu public license", 2, own="gnu "),
+    Notice("lgpl", "gnu lesser general public license", 3, own="gnu lesser "),
+    Notice("agpl", "gnu affero general public license", 3, own="gnu affero "),
+    Notice("mpl", "mozilla public license", 2, own="mozilla "),
+    Notice("apache", "licensed under the apache license", 3, own=" apache "),
+    Notice("mit", "released under the mit license", 3, own=" mit "),
+    Notice("mit", "mit license", 1, own="mit "),
+)
 
 #: Bytes of words in lower case; every other ASCII character separates words.
 LOWER = bytes(c if c > 127 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
@@ -133,7 +139,7 @@ class Scanner:
         done, counted, word = 0, 0, -1
         for start, end in sorted(set(windows)):
             found = pattern.search(line, max(start, done), min(end, len(line))) if end > done else None
-            if found:
+            if found and sum(found.fuzzy_counts) <= notice.errors:
                 word += line.count(" ", counted, found.start())
                 counted = done = found.start()
                 done = found.end()

@@ -1,5 +1,9 @@
 """Article text of small pages that the tests write."""
 
+import time
+
+import pytest
+
 from cinelake.llm import html
 
 PAGE = """<!DOCTYPE html><html><head><title>no</title><style>p{{margin:0}}</style><script>var t="</p>";</script></head>
@@ -13,7 +17,7 @@ WANTED = "Title 7\nFirst & best text here.\nSecond line.\nOne\nTwo"
 
 
 def plain(source):
-    return html.text_at(html.parse(source), [])
+    return html.text_at(html.parse(source), {})
 
 
 def test_only_the_article_is_left():
@@ -75,3 +79,42 @@ def test_a_page_follows_its_host(spark):
     got = {r.page_id: r.text for r in html.main_text(frame).collect()}
     assert got[9] == "Short article." and got[10] == "No host." and got[11] == got[12] == ""
     assert html.main_text(frame).count() == len(pages) and html.main_text(frame.limit(0)).count() == 0
+
+
+WORDS = "The river rose over night and the bridge had to be closed, said the town. " * 3
+
+
+@pytest.mark.parametrize(
+    "source,text",
+    [
+        ("<p title=it's>One.</p><p>Two.</p>", "One.\nTwo."),
+        ('<p class="x"">Text', "Text"),
+        ("<p>If a < b then c follows.", "If a < b then c follows."),
+        ('<p title="never closed>One.</p><p>Two.</p>', "One.\nTwo."),
+        ("<p>One.</p><p title", "One."),
+    ],
+)
+def test_faulty_tags(source, text):
+    """Tags with typical mistakes, made up for the test."""
+    assert html.text_at(html.parse(source), {}) == text
+
+
+def test_all_classes_and_any_depth_count():
+    page = f'<div class="a b c main"><p>{WORDS}</p></div><div class="a b c rail"><p>Latest news, in short.</p></div>'
+    path = html.best_path(html.parse(page))[0]
+    assert html.text_at(html.parse(page), {path: 1}) == WORDS.strip()
+    for depth in (20, 101, 300):
+        nested = "<div>" * depth + f'<div class="widget"><p>{WORDS}</p></div>' + "</div>" * depth
+        assert html.text_at(html.parse(nested), {}) == WORDS.strip()
+
+
+def test_the_path_with_most_text_counts():
+    page = f'<div class="box"><p>Short.</p></div><div class="story"><p>{WORDS}</p></div>'
+    assert html.text_at(html.parse(page), {"body/div.box": 6, "body/div.story": 4}) == WORDS.strip()
+
+
+@pytest.mark.parametrize("broken", ["<a", "<a ", "<title>", '<a x="', "<div"])
+def test_many_broken_tags_take_little_time(broken):
+    start = time.process_time()
+    html.parse("<p>One.</p>" + broken * 100_000 + "<p>Two.</p>")
+    assert time.process_time() - start < 3

@@ -50,3 +50,13 @@ def test_rows_keep_their_columns(spark):
     rows = [(1, None, 5), (2, "", 5), (3, "Released under the MIT Licence. " * 2000, 5), (3, "CC BY", 5), (3, "CC BY", 5)]
     got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, spans int")).collect()
     assert sorted((r.doc_id, r.n_words, len(r.spans)) for r in got) == [(1, 0, 0), (2, 0, 0), (3, 2, 1), (3, 2, 1), (3, 10000, 4000)]
+
+
+def test_other_licences_do_not_count_as_a_near_one():
+    """Sentences made up for the test."""
+    scan = lambda text: sorted({s["label"] for s in licenses.Scanner().scan(text)[1]})
+    for name in ("BSD", "GPL", "MPL", "ISC", "emit"):
+        assert scan(f"Released under the {name} license.") == [], name
+    assert scan("any public license") == scan("the general public license") == scan("licensed under the patch license") == []
+    assert scan("relased under the MIT licence") == ["mit"] and scan("Licenced under the Apache License") == ["apache"]
+    assert scan("GNU Genral Public Licence") == ["gpl"] and scan("Mozilla Publc License") == ["mpl"]
