@@ -23,9 +23,10 @@ from pyspark.sql import types as T
 
 from cinelake.llm.batches import small
 
-#: Characters such as ½, ² or Ⅷ, which the class ``\w`` holds though they are no letters.
-NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMERALS}]+")
+WORD = re.compile(r"[^\W\d_]+")
+#: Characters such as ½, ² or Ⅷ, which the pattern takes for letters though they are none.
+NUMERALS = frozenset(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+BLANKS = dict.fromkeys(map(ord, NUMERALS), " ")
 UNKNOWN = "und"
 
 
@@ -215,10 +216,18 @@ def train(passages: list[tuple[str, list[str]]], rows: int = 1 << 16, steps: int
     return Model(languages, weights.astype(np.float32), moves.astype(np.float32), lexicon)
 
 
+def words_of(text: str) -> list[str]:
+    """The runs of letters of ``text`` in lower case."""
+    text = text.lower()
+    if not text.isascii() and not NUMERALS.isdisjoint(text):
+        text = text.translate(BLANKS)
+    return WORD.findall(text)
+
+
 class Labeller:
     """Applies a model to texts; keeps the scores of words met before."""
 
-    def __init__(self, model: Model, keep: int = 50_000):
+    def __init__(self, model: Model, keep: int = 300_000):
         self.model, self.keep = model, keep
         self.features = Features(len(model.weights), model.lexicon)
         self._forget()
@@ -231,11 +240,11 @@ class Labeller:
 
         self.numbers, self.scores = Numbers(), np.empty((0, len(self.model.languages)), np.float32)
 
-    def shares(self, texts: list[str | None], at_once: int = 100_000) -> np.ndarray:
+    def shares(self, texts: list[str | None], at_once: int = 500_000) -> np.ndarray:
         """Share of each language in each text's words; zeros for a text without letters."""
         out, waiting, total = np.zeros((len(texts), len(self.model.languages))), [], 0
         for i, text in enumerate(texts):
-            found = WORD.findall(text.lower()) if text else []
+            found = words_of(text) if text else []
             if found:
                 waiting.append((i, np.fromiter(map(self.numbers.__getitem__, found), np.int32, len(found))))
                 total += len(found)

@@ -55,6 +55,4 @@ def test_odd_rows(spark):
 
 
 def test_numerals_are_no_letters():
-    from cinelake.llm.language import WORD
-
-    assert not WORD.search("½ ² ③ Ⅷ 12 _") and WORD.findall("été x² 一") == ["été", "x", "一"]
+    assert language.words_of("½ ² ③ Ⅷ 12 _") == [] and language.words_of("Été x² 一") == ["été", "x", "一"]
