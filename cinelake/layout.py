@@ -119,3 +119,18 @@ def packed_json_root(root: str) -> str:
 def typed_lines(root: str, dataset: str) -> str:
     """Lines of all load dates with the types that fit them."""
     return f"{root}/Trusted/Parquet/{ENTITY_FOLDERS[dataset]}/Typed"
+
+
+def widened_documents(root: str) -> str:
+    """Movie documents of all load dates in one schema that later dates may widen."""
+    return f"{root}/Trusted/Parquet/Movies/Widened/documents"
+
+
+def widened_schema(root: str) -> str:
+    """The stored schema of :func:`widened_documents`."""
+    return f"{root}/Trusted/Parquet/Movies/Widened/schema"
+
+
+def accepted_lines(root: str, dataset: str) -> str:
+    """Lines read by the names in their file's header."""
+    return f"{root}/Trusted/Parquet/{ENTITY_FOLDERS[dataset]}/ByHeader"
