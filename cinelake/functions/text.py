@@ -7,8 +7,10 @@ Word extraction stays JVM-side.
 
 from __future__ import annotations
 
+import functools
 import json
 import re
+import sys
 import unicodedata
 
 import pandas as pd
@@ -44,10 +46,20 @@ def letter_words(c) -> Column:
     return F.transform(words, casefold)
 
 
+@functools.cache
+def _folds() -> dict[str, str]:
+    """Case folds of the characters whose fold is not their lower case, and of sigma,
+    whose lower case depends on its place in the word."""
+    folds = {ch: ch.casefold() for ch in map(chr, range(sys.maxunicode + 1)) if ch.casefold() != ch.lower()}
+    return folds | {"Σ": "σ"}
+
+
 def casefold(c: Column) -> Column:
-    """Case folding of a column: lower case plus the folds that lower case lacks
-    for the letters that occur in Latin and Greek text (sharp s, final sigma)."""
-    return F.translate(F.regexp_replace(F.lower(c), "ß", "ss"), "ς", "σ")
+    """Unicode case folding of a column: lower case, and character by character where
+    the text holds one that folds differently, such as sharp s or a ligature."""
+    folds = F.create_map(*[F.lit(text) for pair in _folds().items() for text in pair])
+    folded = F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(folds, ch), F.lower(ch)))
+    return F.when(c.rlike(f"[{''.join(_folds())}]"), F.array_join(folded, "")).otherwise(F.lower(c))
 
 
 def _canonical(value):

@@ -3,7 +3,7 @@ with the credit lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,7 @@ from cinelake.functions.paths import load_date_from_path
 from cinelake.functions.text import canonical_json, letter_words, normalize_title
 from cinelake.operators.documents import chosen_documents, envelope_docs, flat_documents, is_json_path, parse_envelopes
 from cinelake.operators.titles import title_facts
+from cinelake.plans.incremental import ingest_new_files
 from cinelake.schemas import DOCUMENT_FIELDS
 from cinelake.sinks.files import write_text_files
 from cinelake.sources import raw_table
@@ -195,25 +196,32 @@ def envelope_batch_stats(spark: SparkSession, tables_dir: str, cap: int = 1000)
     )
 
 
-def bad_envelopes(files: DataFrame) -> DataFrame:
-    """Raw JSON zone files that yield no document, with the first reason:
-    ``not_json``, ``empty``, ``malformed`` or ``no_documents``."""
+def envelope_fault() -> Column:
+    """Why a raw JSON zone file yields no document: ``not_json``, ``empty``,
+    ``malformed`` or ``no_documents``, the first that holds; NULL for a good file."""
     movies = F.when(is_json_path(), envelope_documents("content"))
     blank = F.regexp_replace(F.coalesce(F.col("content"), F.lit("")), r"\s+", "") == ""
-    reason = (
+    return (
         F.when(~is_json_path(), "not_json")
         .when(blank, "empty")
         .when(movies.isNull(), "malformed")
         .when(F.size(movies) == 0, "no_documents")
     )
-    out = files.select("file_path", load_date_from_path("file_path").alias("load_date"), "content", reason.alias("reason"))
+
+
+def bad_envelopes(files: DataFrame) -> DataFrame:
+    """Raw JSON zone files that yield no document, with the ``reason``."""
+    out = files.select("file_path", load_date_from_path("file_path").alias("load_date"), "content", envelope_fault().alias("reason"))
     return out.where(F.col("reason").isNotNull())
 
 
 def quarantine_bad_envelopes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """List the files that yield no documents and copy them to the quarantine
-    folder (under their own relative paths); good files go on to the trusted load."""
-    bad = bad_envelopes(_files(spark, tables_dir))
+    folder (under their own relative paths).  The documents of good files not
+    loaded before are added to the trusted table."""
+    files = _files(spark, tables_dir)
+    bad = bad_envelopes(files)
     root = root or scratch(spark, "quarantine_bad_envelopes")
     write_text_files(bad.select(F.col("file_path").alias("name"), "content"), layout.quarantine(root, "envelopes")).count()
+    ingest_new_files(spark, files.where(envelope_fault().isNull()), layout.trusted_json(root))
     return bad.select("file_path", "load_date", "reason")

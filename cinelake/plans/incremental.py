@@ -19,7 +19,7 @@ from cinelake.operators.latest import ASC, DESC, pick_max, pick_one
 from cinelake.schemas import CREDIT_FIELDS, DOCUMENT_FIELDS, DOCUMENT_SCHEMA
 from cinelake.sinks.versioned import VersionedTable, list_dirs, path_exists, touch
 from cinelake.sources import raw_table
-from cinelake.workspace import scratch
+from cinelake.workspace import scratch, stored
 
 # -- current credits ------------------------------------------------------------
 
@@ -99,6 +99,9 @@ _INGEST_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("load_date", T.DateType())] + DOCUMENT_SCHEMA.fields
 )
 
+#: Paths of the files that a run took; readers of the table pass over the underscore.
+_TAKEN = "_taken/files"
+
 
 def _committed_runs(spark: SparkSession, table_root: str) -> list[str]:
     runs = []
@@ -114,32 +117,33 @@ def read_ingested(spark: SparkSession, table_root: str) -> DataFrame:
     runs = _committed_runs(spark, table_root)
     if not runs:
         return spark.createDataFrame([], _INGEST_SCHEMA)
-    return spark.read.schema(_INGEST_SCHEMA).parquet(*[f"{r}/data" for r in runs])
+    return spark.read.schema(_INGEST_SCHEMA).parquet(*runs)
 
 
 def ingest_new_files(spark: SparkSession, files: DataFrame, table_root: str) -> int:
     """Append the documents of raw files not taken by an earlier committed run.
 
-    A run first records the paths it takes, then writes their documents, then
-    a commit marker.  Runs without the marker are ignored and their number is
+    A run fixes the paths it takes, then writes their documents, the paths and a
+    commit marker.  Runs without the marker count as not done and their number is
     reused, so a stopped run is redone whole and no file is lost or repeated.
+    Only documents are visible to Spark's Parquet reader, so others can read
+    ``table_root`` as one table; it has the number of the run as ``run``.
     Unreadable files are recorded as taken and add no rows.  Returns the
     number of the run written, or 0 when there was nothing new.
     """
     runs = _committed_runs(spark, table_root)
     taken = None
     if runs:
-        taken = spark.read.parquet(*[f"{r}/files" for r in runs]).select("file_path")
+        taken = spark.read.parquet(*[f"{r}/{_TAKEN}" for r in runs]).select("file_path")
     new = files.select("file_path") if taken is None else files.select("file_path").join(taken, "file_path", "left_anti")
     if new.isEmpty():
         return 0
     numbers = [int(r.rsplit("=", 1)[1]) for r in runs]
     n = (max(numbers) if numbers else 0) + 1
     folder = f"{table_root}/run={n:06d}"
-    new.write.mode("overwrite").parquet(f"{folder}/files")
-    recorded = spark.read.parquet(f"{folder}/files")
-    chosen = files.join(recorded, "file_path", "left_semi")
-    flat_documents(chosen).write.mode("overwrite").parquet(f"{folder}/data")
+    recorded = stored(new, "new-files")
+    flat_documents(files.join(recorded, "file_path", "left_semi")).write.mode("overwrite").parquet(folder)
+    recorded.write.parquet(f"{folder}/{_TAKEN}")
     touch(spark, f"{folder}/_COMMITTED")
     return n
 
@@ -148,7 +152,7 @@ def incremental_envelope_ingest(spark: SparkSession, tables_dir: str, root: str
     """Ingest the raw JSON zone's new files into the trusted movie table (a
     second run right after finds nothing new) and return the table."""
     root = root or scratch(spark, "incremental_envelope_ingest")
-    table_root = f"{layout.trusted_json(root)}-incremental"
+    table_root = layout.trusted_json(root)
     files = raw_table(spark, tables_dir, "envelope_files")
     ingest_new_files(spark, files, table_root)
     ingest_new_files(spark, files, table_root)

@@ -9,7 +9,10 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 import regex
+from pyspark.sql import functions as F
 
+from cinelake import layout
+from cinelake.functions.text import casefold
 from cinelake.plans import documents
 from tests import brute
 from tests.helpers import normalize
@@ -166,6 +169,24 @@ def test_term_counts(spark, data_dir, scale):
     assert normalize(documents.overview_term_counts(spark, tables).collect()) == normalize(want)
 
 
+def test_words_are_case_folded(spark):
+    words = ["ſol", "µm", "ﬁm", "STRASSE", "Straße", "ΟΔΟΣ", "οδός", "İzmir", "ŉa", "Ꭰꭰ", "ǅ", "Éa", "𐐀b", "ẞ"]
+    everything = "".join(ch for ch in map(chr, range(0x3000)) if ch.isalpha() and ch.casefold() != ch)
+    rows = spark.createDataFrame([(w,) for w in [*words, *everything, None]], "w string")
+    got = rows.select("w", casefold(F.col("w"))).collect()
+    assert [(w, f) for w, f in got if f != (w and w.casefold())] == []
+
+
+def test_good_files_reach_the_trusted_table(spark, data_dir, tmp_path):
+    tables, root = str(data_dir / "odd"), str(tmp_path)
+    for _ in range(2):  # a rerun adds nothing
+        bad = documents.quarantine_bad_envelopes(spark, tables, root).collect()
+        loaded = spark.read.parquet(layout.trusted_json(root))
+        want = Counter((d["file_path"], d["load_date"], d["imdb_id"]) for d in brute.documents(tables))
+        assert Counter(map(tuple, loaded.select("file_path", "load_date", "imdb_id").collect())) == want
+    assert bad and not {r.file_path for r in bad} & {path for path, _, _ in want}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_title_normalized_match(spark, data_dir, scale):
     tables = str(data_dir / scale)
