@@ -40,49 +40,72 @@ def connected_artists(edges: DataFrame) -> DataFrame:
     return grouped.join(named, "_group").select("nomeartista", "component", "size")
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-6,
-    check_every: int = 5,
-) -> DataFrame:
+def _numbered(edges: DataFrame, column: str, end: str) -> DataFrame:
+    """The distinct values of ``column`` as ``node``, each with a number ``end`` and its count of links."""
+    counted = edges.groupBy(F.col(column).alias("node")).agg(F.count(F.lit(1)).alias(f"{end}_links"))
+    return stored(counted.withColumn(end, F.monotonically_increasing_id()), f"numbered-{end}s")
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, cut_every: int = 4) -> DataFrame:
     """PageRank on the undirected bipartite graph of ``edges``.
 
     Nodes are the titles and artists that have at least one link, so every
-    node has a neighbour and the ranks keep summing to 1.  Iterates until the
-    largest relative change of a rank is below ``tolerance``.  Returns
-    ``kind`` ('title' or 'artist'), ``node`` and ``rank``.
+    node has a neighbour and the ranks keep summing to 1.  Returns ``kind``
+    ('title' or 'artist'), ``node`` and ``rank``.
+
+    Only the artists' ranks are iterated; each round passes them on to the
+    titles and back.  Such a round shrinks every error by a factor between 0
+    and the squared damping, so Chebyshev's weights for that range reach the
+    fixed point in about a third of the rounds.  It ends when one more plain
+    round changes no rank by more than ``tolerance`` of it.
+
+    Nodes are numbered once and the links are kept dealt out by either end, so
+    that a round shuffles no more than a number and a share per link and way.
     """
-    undirected = edges.select(
-        F.struct(F.lit("title").alias("kind"), F.col("id").alias("node")).alias("src"),
-        F.struct(F.lit("artist").alias("kind"), F.col("nomeartista").alias("node")).alias("dst"),
-    )
-    both = cut_lineage(undirected.unionByName(undirected.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    degree = both.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    n = degree.count()
+    edges = stored(edges, "credit-links")
+    titles, artists = _numbered(edges, "id", "title"), _numbered(edges, "nomeartista", "artist")
+    n, n_links = titles.count() + artists.count(), edges.count()
     if n == 0:
         return edges.sparkSession.createDataFrame([], "kind string, node string, rank double")
-    links = cut_lineage(both.join(degree, "src"))
-    ranks = cut_lineage(degree.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")))
+    placed = edges.join(titles, edges["id"].eqNullSafe(titles["node"])).drop("node")
+    placed = placed.join(artists, placed["nomeartista"].eqNullSafe(artists["node"]))
+    links = stored(placed.select("title", "title_links", "artist", "artist_links"), "numbered-links")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_title, by_artist = [links.repartition(parts, end).sortWithinPartitions(end).persist() for end in ("title", "artist")]
     base = (1.0 - damping) / n
 
-    def step(ranks: DataFrame) -> DataFrame:
-        contrib = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), (F.col("rank") / F.col("deg")).alias("c")
-        )
-        return contrib.groupBy("node").agg((F.lit(base) + F.lit(damping) * F.sum("c")).alias("rank"))
-
-    delta = None
-    while delta is None or delta >= tolerance:
-        for _ in range(check_every - 1):
-            ranks = step(ranks)
-        # Both sides of the comparison are materialised, so no iteration runs twice.
-        ranks = cut_lineage(ranks)
-        new = cut_lineage(step(ranks))
-        change = F.max(F.abs(F.col("n.rank") - F.col("o.rank")) / F.col("n.rank"))
-        delta = new.alias("n").join(ranks.alias("o"), "node").agg(change).first()[0]
-        ranks = new
-    return ranks.select(F.col("node.kind").alias("kind"), F.col("node.node").alias("node"), "rank")
+    def passed_on(ranks: DataFrame, links: DataFrame, giver: str, taker: str) -> DataFrame:
+        # Both lie dealt out by the giver already, so merging them moves nothing.
+        shares = links.join(ranks.hint("merge"), giver).select(taker, (F.col("rank") / F.col(f"{giver}_links")).alias("share"))
+        return shares.groupBy(taker).agg((F.lit(base) + F.lit(damping) * F.sum("share")).alias("rank"))
+
+    # A node's rank grows with its links: a close first guess.
+    guess = F.lit(base) + F.lit(damping / (2 * n_links)) * F.col("artist_links")
+    ranks = artists.select("artist", guess.alias("rank"), guess.alias("earlier"))
+    spread = damping**2 / (2 - damping**2)
+    weight, kept = 1.0, []
+    for done in count():
+        if done % cut_every == 0:
+            ranks = cut_lineage(ranks).repartition(parts, "artist").persist()
+            kept.append(ranks)
+        back = passed_on(passed_on(ranks, by_artist, "artist", "title"), by_title, "title", "artist")
+        ranks = ranks.join(back.withColumnRenamed("rank", "next").hint("merge"), "artist").persist()
+        change = ranks.agg(F.max(F.abs(F.col("next") - F.col("rank")) / F.col("next"))).first()[0]
+        while kept:
+            kept.pop().unpersist()
+        kept.append(ranks)
+        if change < tolerance:
+            break
+        if done:
+            weight = 1 / (1 - spread**2 * weight / (2 if done == 1 else 4))
+        moved = F.lit(1 + spread) * (F.col("next") - F.col("rank")) + F.col("rank") - F.col("earlier")
+        ranks = ranks.select("artist", (F.lit(weight) * moved + F.col("earlier")).alias("rank"), F.col("rank").alias("earlier"))
+    ranks = cut_lineage(ranks.select("artist", F.col("next").alias("rank")))
+    kept.pop().unpersist()
+    by_title.unpersist()
+    by_artist.unpersist()
+    of_titles = titles.join(passed_on(ranks, links, "artist", "title"), "title").select(F.lit("title").alias("kind"), "node", "rank")
+    return of_titles.unionByName(artists.join(ranks, "artist").select(F.lit("artist").alias("kind"), "node", "rank"))
 
 
 def hops_from_title(edges: DataFrame, start: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Graph jobs on shapes that need many steps."""
 
+from collections import defaultdict
+
 from cinelake.operators import graph
 from cinelake.operators.components import connected_components
 
@@ -34,3 +36,22 @@ def test_contraction_follows_a_long_chain(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
     got = {r.node: r.component for r in connected_components(links, few=20).collect()}
     assert set(got) == set(range(301)) and len(set(got.values())) == 1
+
+
+def test_pagerank_settles_in_few_rounds(spark, monkeypatch):
+    """A well-known title among small ones: ranks spread slowly when only passed on."""
+    links = [("hit", f"a{i:03}") for i in range(200)] + [(f"t{i:03}", f"a{j:03}") for i in range(199) for j in (i, i + 1)]
+    cuts = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df, cut=graph.cut_lineage: cuts.append(1) or cut(df))
+    got = {(r.kind, r.node): r.rank for r in graph.pagerank(spark.createDataFrame(links, "id string, nomeartista string")).collect()}
+    assert len(cuts) < 10
+
+    beside = defaultdict(list)
+    for title, artist in links:
+        beside["title", title].append(("artist", artist))
+        beside["artist", artist].append(("title", title))
+    want = dict.fromkeys(beside, 1 / len(beside))
+    for _ in range(200):
+        want = {node: 0.15 / len(beside) + 0.85 * sum(want[other] / len(beside[other]) for other in beside[node]) for node in beside}
+    assert set(got) == set(want)
+    assert max(abs(got[node] / want[node] - 1) for node in want) < 1e-5
