@@ -67,14 +67,18 @@ def run_reply_stream(spark: SparkSession, source: DataFrame, table_root: str, ch
     )
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
-    """A raw table read as a stream of its Parquet files, one file per trigger.
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: str, batch_bytes: int = 256 << 20) -> DataFrame:
+    """A raw table read as a stream of its Parquet files.
+
+    A batch takes files of about ``batch_bytes`` together and one file at least.
+    Every batch visits all partitions of the state, whatever its size, so many
+    small files are better read at once than one by one.
 
     A table stored as a folder is streamed as it grows; a table stored as a
     single file is picked out of its parent folder by name.
     """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -120,3 +120,15 @@ def test_registered_streams_read_single_file_and_folder_tables(spark, sf0001, tm
         b = job(spark, folder_tables, str(tmp_path / f"{job.__name__}-folder"))
         assert a.count() > 0
         assert normalize(a.collect()) == normalize(b.collect())
+
+
+def test_small_files_of_a_stream_are_read_together(spark, sf0001, tmp_path):
+    replies = spark.read.parquet(f"{sf0001}/lookup_replies.parquet")
+    replies.repartition(5).write.parquet(f"{tmp_path}/tables/lookup_replies.parquet")
+    got = jobs.stream_lookup_replies(spark, str(tmp_path / "tables"), str(tmp_path / "together"))
+    assert len(list((tmp_path / "together/current").glob("batch=*"))) == 1
+
+    one_by_one = jobs.table_stream(spark, str(tmp_path / "tables"), "lookup_replies", jobs.REPLY_LOG_SCHEMA, batch_bytes=1)
+    want = jobs.run_reply_stream(spark, one_by_one, str(tmp_path / "apart/current"), str(tmp_path / "apart/_checkpoint"))
+    assert len(list((tmp_path / "apart/current").glob("batch=*"))) == 5
+    assert got.count() > 0 and normalize(got.collect()) == normalize(want.collect())
