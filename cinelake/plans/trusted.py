@@ -42,8 +42,8 @@ from cinelake.schemas import (
     SERIES_FIELDS,
 )
 from cinelake.sinks import (
+    parquet_sink_coalesce,
     parquet_sink_overwrite,
-    parquet_sink_repartition,
     parquet_sink_strict,
     raw_csv_sink,
 )
@@ -244,13 +244,17 @@ def trusted_movies_clean(spark: SparkSession, tables_dir: str, load_date=None, r
 def compact_json_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Successful reply bodies, each parsed as one JSON line, compacted into a
     single Parquet file after dropping incomplete documents.  Unreadable
-    bodies give no row; the work before the final merge stays parallel."""
+    bodies give no row.
+
+    One task has to write the single file, so all other work is done before:
+    the complete documents are first written in parallel, densely compressed,
+    and that task only reads them back."""
     replies = raw_table(spark, tables_dir, "lookup_replies")
     parsed = replies.where(F.col("status") == 200).select(json_parse("body", DOCUMENT_SCHEMA).alias("d"))
     docs = parsed.where(F.col("d").isNotNull()).select("d.*")
     root = root or scratch(spark, "compact_json_lines")
     target = layout.trusted_json_lines(root)
-    parquet_sink_repartition(drop_null_rows(docs), target, 1)
+    parquet_sink_coalesce(stored(drop_null_rows(docs), "complete-documents", compression="zstd"), target, 1)
     return parquet_scan(spark, target)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import json
 import os
+from urllib.parse import unquote, urlparse
 
 import pandas as pd
 import pytest
@@ -149,3 +150,16 @@ def test_clean_documents_dedups(spark, sf001, tmp_path):
     got = trusted.trusted_movies_clean(spark, sf001, dt.date(2026, 1, 19), str(tmp_path))
     assert "vote_count" not in got.columns and got.count() == got.distinct().count()
     assert got.where("id IS NULL OR popularity IS NULL OR vote_average IS NULL").count() == 0
+
+
+def test_the_writer_of_the_single_file_reads_less_than_it_writes(spark, sf001, tmp_path, monkeypatch):
+    read = []
+
+    def write(df, path, n):
+        read.extend(os.path.getsize(unquote(urlparse(f).path)) for f in df.inputFiles())
+        parquet_sink_coalesce(df, path, n)
+
+    monkeypatch.setattr(trusted, "parquet_sink_coalesce", write, raising=False)
+    assert trusted.compact_json_lines(spark, sf001, str(tmp_path)).count() > 0
+    (written,) = tmp_path.glob(f"{layout.trusted_json_lines('.')}/*.parquet")
+    assert 0 < sum(read) < os.path.getsize(written)
